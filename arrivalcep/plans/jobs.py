@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from arrivalcep.functions.columns import array_left_sum, gt, order_line, java_double_text
 from arrivalcep.operators import joins, patterns, routing, windows
-from arrivalcep.operators.positions import keyed_position, prior_max
+from arrivalcep.operators import positions
 from arrivalcep.plans import latest_table, strategies as strategy_plans, trading
 from arrivalcep.session import job_dir
 from arrivalcep.sources import bus as bus_src
@@ -119,7 +119,7 @@ def tick_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks sent earlier than a tick of the same symbol that arrived before them."""
     ticks = _ticks(spark, data_dir).where(F.col("symbol").isNotNull() & F.col("sent_at").isNotNull())
-    ranked = prior_max(ticks.select("seq", "symbol", "sent_at"), ["symbol"], "sent_at")
+    ranked = positions.prior_max(ticks.select("seq", "symbol", "sent_at"), ["symbol"], "sent_at")
     late = ranked.where(F.col("sent_at") < F.col("prior_sent_at"))
     return late.select(
         "seq", "symbol", "sent_at", F.expr("timestampdiff(MICROSECOND, sent_at, prior_sent_at)").alias("behind_us")
@@ -129,8 +129,8 @@ def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- positions and count windows -------------------------------------------
 
 
-def keyed_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed_position(_prices(spark, data_dir), ["symbol"]).select("seq", "symbol", "price", "rn")
+def keyed_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return positions.keyed_position(_prices(spark, data_dir), ["symbol"]).select("seq", "symbol", "price", "rn")
 
 
 def sliding_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
