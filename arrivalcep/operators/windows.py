@@ -139,3 +139,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] = ("symbol",), order: str
     return df.groupBy(*keys).agg(latest.alias("_l")).select(
         *keys, F.col(f"_l.{order}").alias(order), *[F.col(f"_l.{v}").alias(v) for v in values]
     )
+
+
+def complete_chunks(hist: DataFrame, n: int, keys: Sequence[str] = ("symbol",), order: str = "seq", value: str = "price") -> DataFrame:
+    """Complete chunks of ``n`` rows only; what a stream can release, having no end-of-input signal."""
+    _need(hist, n - 1)
+    return hist.where(F.col("rn") % n == 0).select(
+        order, *keys, F.lit(n).cast("long").alias("rows"), F.array(*window_values(n, value)).alias(f"{value}s")
+    )

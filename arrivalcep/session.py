@@ -56,3 +56,29 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     p, fs = _fs(spark, path)
     fs.setTimes(p, int(millis), -1)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs, state steps).
+
+    Zips the package once per session and hands it to ``addPyFile``, which
+    distributes it to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    marker = "_arrivalcep_shipped"
+    if getattr(sc, marker, False):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="arrivalcep-pkg-"), f"{PACKAGE_FOLDER}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join(PACKAGE_FOLDER, os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    setattr(sc, marker, True)

@@ -1,0 +1,176 @@
+"""Streaming form of ``keyed_history``: one state step per key.
+
+Row-based window functions are not allowed on a streaming DataFrame, so the
+history of each key is kept as state: how many rows the key has seen, the
+highest ``order`` processed and its last ``depth`` rows.  Each micro-batch,
+a key's new rows are sorted by ``order``, copies and rows at or below the
+stored ``order`` are dropped (repeats change nothing), and each remaining row
+is emitted with its position ``rn`` and predecessors ``back1..back{depth}``
+-- the same columns as the batch history, so every rule expression written
+for batch runs unchanged on the stream.
+
+State is O(keys x depth).  A hot key costs one task per micro-batch, bounded
+by the micro-batch size, never by the length of the stream.
+
+Arrow hands NaN and null doubles to pandas alike, so doubles cross the
+Python boundary with a separate NaN flag, and the state keeps doubles as
+their 64-bit patterns.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+STATE_SCHEMA = "rows long, last_order long, tail_orders array<long>, tail_bits array<long>"
+
+
+def _output_schema(keys: Sequence[str], key_types: Sequence[str], order: str, value: str, depth: int) -> str:
+    cols = [f"{k} {t}" for k, t in zip(keys, key_types)]
+    cols += [f"{order} long", f"{value} double", f"{value}_nan boolean", "rn long"]
+    for i in range(1, depth + 1):
+        cols += [f"b{i}_order long", f"b{i}_value double", f"b{i}_nan boolean"]
+    return ", ".join(cols)
+
+
+def _step_function(keys: Sequence[str], order: str, value: str, depth: int):
+    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        parts = [p for p in frames if len(p)]
+        if not parts:
+            return
+        batch = pd.concat(parts, ignore_index=True)
+        orders = batch[order].to_numpy(dtype=np.int64)
+        values = batch[value].to_numpy(dtype=np.float64)
+        if state.exists:
+            seen, last, tail_orders, tail_bits = state.get
+            tail_orders = np.asarray(list(tail_orders), dtype=np.int64)
+            tail_values = np.asarray(list(tail_bits), dtype=np.int64).view(np.float64)
+        else:
+            seen, last = 0, None
+            tail_orders = np.empty(0, dtype=np.int64)
+            tail_values = np.empty(0, dtype=np.float64)
+
+        idx = np.argsort(orders, kind="stable")
+        orders, values = orders[idx], values[idx]
+        keep = np.ones(len(orders), dtype=bool)
+        keep[1:] = orders[1:] != orders[:-1]
+        if last is not None:
+            keep &= orders > last
+        orders, values = orders[keep], values[keep]
+        m = len(orders)
+        if m == 0:
+            return
+
+        all_orders = np.concatenate([tail_orders, orders])
+        all_values = np.concatenate([tail_values, values])
+        h = len(tail_orders)
+        out = {k: [v] * m for k, v in zip(keys, key)}
+        out[order] = orders
+        out[value] = np.where(np.isnan(values), 0.0, values)
+        out[f"{value}_nan"] = np.isnan(values)
+        out["rn"] = np.arange(seen + 1, seen + m + 1, dtype=np.int64)
+        for i in range(1, depth + 1):
+            src = h + np.arange(m) - i
+            ok = src >= 0
+            safe = np.where(ok, src, 0)
+            bv = all_values[safe] if len(all_values) else np.zeros(m)
+            bo = all_orders[safe] if len(all_orders) else np.zeros(m, dtype=np.int64)
+            out[f"b{i}_order"] = pd.array(np.where(ok, bo, 0), dtype="Int64")
+            out[f"b{i}_order"][~ok] = pd.NA
+            out[f"b{i}_value"] = np.where(ok & ~np.isnan(bv), bv, 0.0)
+            out[f"b{i}_nan"] = ok & np.isnan(bv)
+
+        keep_tail = max(depth, 0)
+        new_tail_o = all_orders[len(all_orders) - keep_tail :] if keep_tail else all_orders[:0]
+        new_tail_v = all_values[len(all_values) - keep_tail :] if keep_tail else all_values[:0]
+        state.update(
+            (
+                int(seen + m),
+                int(orders[-1]),
+                [int(x) for x in new_tail_o],
+                [int(x) for x in new_tail_v.view(np.int64)],
+            )
+        )
+        yield pd.DataFrame(out)
+
+    return step
+
+
+def _double(value: str, nan_flag: str):
+    return F.when(F.col(nan_flag), F.lit(float("nan"))).otherwise(F.col(value))
+
+
+def history_stream(
+    events: DataFrame,
+    keys: Sequence[str] = ("symbol",),
+    order: str = "seq",
+    value: str = "price",
+    depth: int = 3,
+) -> DataFrame:
+    """Streaming history frame: ``keys, order, value, rn, back1..back{depth}``.
+
+    ``events`` must carry non-null ``keys``, ``order`` (bigint) and ``value``
+    (double); rows of a key may arrive unsorted within a micro-batch.
+    """
+    keys = list(keys)
+    types = dict((f.name, f.dataType.simpleString()) for f in events.schema.fields)
+    schema = _output_schema(keys, [types[k] for k in keys], order, value, depth)
+    stepped = events.select(*keys, order, value).groupBy(*keys).applyInPandasWithState(
+        _step_function(keys, order, value, depth),
+        outputStructType=schema,
+        stateStructType=STATE_SCHEMA,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    cols = [F.col(k) for k in keys] + [
+        F.col(order),
+        _double(value, f"{value}_nan").alias(value),
+        F.col("rn"),
+    ]
+    for i in range(1, depth + 1):
+        back = F.struct(
+            F.col(f"b{i}_order").alias(order), _double(f"b{i}_value", f"b{i}_nan").alias(value)
+        )
+        cols.append(F.when(F.col(f"b{i}_order").isNotNull(), back).alias(f"back{i}"))
+    return stepped.select(*cols)
+
+
+def first_seen_stream(events: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
+    """Pass each event once: drop copies and rows at or below the key's highest ``order`` so far.
+
+    Valid when first deliveries arrive in ascending ``order``; the state per
+    key is a single number.  Other columns cross the Python boundary packed
+    as JSON text, so NaN and null stay distinct.
+    """
+    keys = list(keys)
+    columns = events.columns
+    payload = [c for c in columns if c not in keys and c != order]
+    payload_schema = events.select(*payload).schema
+    packed = events.select(*keys, order, F.to_json(F.struct(*payload)).alias("_payload"))
+
+    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        parts = [p for p in frames if len(p)]
+        if not parts:
+            return
+        batch = pd.concat(parts, ignore_index=True).sort_values(order, kind="stable")
+        batch = batch.drop_duplicates(subset=[order], keep="first")
+        if state.exists:
+            batch = batch[batch[order] > state.get[0]]
+        if len(batch):
+            state.update((int(batch[order].iloc[-1]),))
+            yield batch
+
+    stepped = packed.groupBy(*keys).applyInPandasWithState(
+        step,
+        outputStructType=packed.schema,
+        stateStructType="last_order long",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    unpacked = stepped.select(*keys, order, F.from_json("_payload", payload_schema).alias("_p"))
+    return unpacked.select(*[F.col(f"_p.{c}").alias(c) if c in payload else F.col(c) for c in columns])

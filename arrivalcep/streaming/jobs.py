@@ -1,0 +1,245 @@
+"""Continuous jobs: the rules as Structured Streaming queries over replayed ticks.
+
+Each job replays the stored table through a landing folder (see
+``arrivalcep.sources.replay``), runs its rule on the stream until all
+available input is processed (``availableNow``) and returns what its sink
+holds.  Sinks are append-only and checkpointed: the file sink commits each
+micro-batch exactly once, and ``foreachBatch`` sinks write to a folder named
+by the batch id, so a retried batch overwrites itself instead of adding
+rows.  Running a job again on the same input resumes from its checkpoint and
+leaves the output unchanged.
+
+The job and checkpoint folders live under the session's shared checkpoint
+folder, one per job and input.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from arrivalcep.functions.columns import order_line
+from arrivalcep.operators import routing, windows
+from arrivalcep.operators.patterns import sequence_matches
+from arrivalcep.plans import latest_table, trading
+from arrivalcep.session import job_dir
+from arrivalcep.sources import bus as bus_src
+from arrivalcep.sources.replay import FILE_POSITION, build_landing, read_landing, with_file_position
+from arrivalcep.sources.tables import read_table
+from arrivalcep.streaming.history import first_seen_stream, history_stream
+
+#: Rows per micro-batch when replaying stored tables.
+ROWS_PER_BATCH = 25_000
+
+TICK_SCHEMA = "seq bigint, symbol string, price double"
+FEED_SCHEMA = "seq bigint, event_type string, symbol string, price double, amount bigint"
+BUS_SCHEMA = FEED_SCHEMA
+
+
+def _file_sink(df: DataFrame, out: str, checkpoint: str, partition_by: str | None = None) -> None:
+    writer = (
+        df.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+    )
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.start(out).awaitTermination()
+
+
+def _batch_sink(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    (
+        df.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .outputMode(mode)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+
+
+def tick_stream(spark: SparkSession, data_dir: str, job: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """The stored ticks as a stream in file order (redeliveries arrive where they were stored)."""
+    base = job_dir(spark, job, data_dir)
+    ticks = with_file_position(read_table(spark, data_dir, "ticks")).select("seq", "symbol", "price", FILE_POSITION)
+    landing = build_landing(spark, ticks, f"{base}/landing", rows_per_batch, FILE_POSITION)
+    return read_landing(spark, landing, TICK_SCHEMA)
+
+
+def _price_stream_history(spark: SparkSession, data_dir: str, job: str, depth: int, rows_per_batch: int) -> DataFrame:
+    ticks = tick_stream(spark, data_dir, job, rows_per_batch)
+    prices = ticks.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
+    return history_stream(prices, depth=depth)
+
+
+def _stream_to_files(spark: SparkSession, data_dir: str, job: str, result: DataFrame, partition_by: str | None = None) -> DataFrame:
+    base = job_dir(spark, job, data_dir)
+    _file_sink(result, f"{base}/out", f"{base}/checkpoint", partition_by)
+    schema = result.schema
+    return spark.read.schema(schema).parquet(f"{base}/out").select(*result.columns)
+
+
+def _rule_job(job: str, rule: Callable[[DataFrame], DataFrame], depth: int = 3):
+    def run(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+        hist = _price_stream_history(spark, data_dir, job, depth, rows_per_batch)
+        return _stream_to_files(spark, data_dir, job, rule(hist))
+
+    run.__name__ = job
+    return run
+
+
+stream_trend_buys = _rule_job("stream_trend_buys", trading.trend_buys)
+stream_trend_buys_chunked = _rule_job(
+    "stream_trend_buys_chunked", lambda h: trading.trend_buys_from_chunks(windows.complete_chunks(h, 4))
+)
+stream_trend_buys_pattern = _rule_job("stream_trend_buys_pattern", trading.trend_buys_pattern)
+stream_delayed = _rule_job("stream_delayed", lambda h: windows.delayed(h, 3))
+stream_batch_averages = _rule_job("stream_batch_averages", lambda h: windows.tumbling_mean(h, 4))
+stream_sequence_matches = _rule_job("stream_sequence_matches", sequence_matches)
+stream_trigger_join = _rule_job(
+    "stream_trigger_join",
+    lambda h: h.where(F.col("rn") % 4 == 0).select(
+        "seq",
+        "symbol",
+        trading.window_mean(4).alias("avg_price"),
+        F.col("price"),
+        F.col("back3.price").alias("delayed_price"),
+    ),
+)
+stream_trend_buys.__doc__ = "Continuous trend-buy rule, join form: each buy appended once."
+stream_trend_buys_chunked.__doc__ = "Continuous chunk form: complete chunks of 4 only (a stream has no end)."
+stream_trend_buys_pattern.__doc__ = "Continuous pattern form: four-step matches spanning micro-batches."
+stream_delayed.__doc__ = "Continuous delay by three positions per symbol."
+stream_batch_averages.__doc__ = "Continuous tumbling mean after every fourth tick of a symbol."
+stream_sequence_matches.__doc__ = "Continuous four-step followed-by matches, each emitted once."
+stream_trigger_join.__doc__ = (
+    "Continuous trigger join: each four-tick average with the symbol's latest and delayed price, "
+    "read from the same per-symbol state."
+)
+
+
+def stream_replay(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Valid ticks replayed in ascending ``seq``, at most ``rows_per_batch`` per micro-batch.
+
+    Returns ``batch`` (micro-batch id), ``seq``, ``symbol``, ``price``.
+    """
+    job = "stream_replay"
+    base = job_dir(spark, job, data_dir)
+    prices = (
+        read_table(spark, data_dir, "ticks")
+        .where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
+        .select("seq", "symbol", "price")
+    )
+    landing = build_landing(spark, prices, f"{base}/landing", rows_per_batch, "seq")
+    out = f"{base}/out"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    _batch_sink(read_landing(spark, landing, TICK_SCHEMA), f"{base}/checkpoint", write)
+    return spark.read.schema(f"{TICK_SCHEMA}, batch bigint").parquet(out).select("batch", "seq", "symbol", "price")
+
+
+def stream_order_messages(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Continuous buyer text sink: one line per trend buy, written as text per micro-batch."""
+    job = "stream_order_messages"
+    base = job_dir(spark, job, data_dir)
+    hist = _price_stream_history(spark, data_dir, job, 3, rows_per_batch)
+    lines = trading.trend_buys(hist).select("seq", order_line("amount", "symbol", "price").alias("line"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{base}/rows/batch={batch_id}")
+        spark.read.parquet(f"{base}/rows/batch={batch_id}").select("line").write.mode("overwrite").text(
+            f"{base}/text/batch={batch_id}"
+        )
+
+    _batch_sink(lines, f"{base}/checkpoint", write)
+    return spark.read.schema("seq bigint, line string, batch bigint").parquet(f"{base}/rows").select("seq", "line")
+
+
+def stream_latest_per_key(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Latest price per symbol kept by a streaming aggregation and upserted into a stored table."""
+    job = "stream_latest_per_key"
+    base = job_dir(spark, job, data_dir)
+    table = f"{base}/latest_price"
+    ticks = tick_stream(spark, data_dir, job, rows_per_batch)
+    prices = ticks.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
+    latest = windows.latest_per_key(prices)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        latest_table.merge_latest(spark, table, batch, version=batch_id)
+
+    _batch_sink(latest, f"{base}/checkpoint", write, mode="update")
+    return latest_table.current(spark, table)
+
+
+def stream_latest_price_upsert(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Each micro-batch of ticks merged into the stored latest-price table (no stream state)."""
+    job = "stream_latest_price_upsert"
+    base = job_dir(spark, job, data_dir)
+    table = f"{base}/latest_price"
+    ticks = tick_stream(spark, data_dir, job, rows_per_batch)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        valid = batch.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
+        latest_table.merge_latest(spark, table, valid, version=batch_id)
+
+    _batch_sink(ticks, f"{base}/checkpoint", write)
+    return latest_table.current(spark, table)
+
+
+def stream_multi_type_split(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Continuous admission of the bus feed into one output per declared type plus rejects.
+
+    Returns one row per distinct ``seq``: ``seq, event_type, accepted``.
+    """
+    job = "stream_multi_type_split"
+    base = job_dir(spark, job, data_dir)
+    bus = with_file_position(read_table(spark, data_dir, "bus_events")).select(
+        "seq", "event_type", "symbol", "price", "amount", FILE_POSITION
+    )
+    landing = build_landing(spark, bus, f"{base}/landing", rows_per_batch, FILE_POSITION)
+    events = first_seen_stream(read_landing(spark, landing, BUS_SCHEMA), ["event_type", "symbol"])
+    tagged = events.withColumn("accepted", bus_src.is_declared())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, table in bus_src.split_by_type(batch.where(F.col("accepted"))).items():
+                table.write.mode("overwrite").parquet(f"{base}/types/{name}/batch={batch_id}")
+            batch.where(~F.col("accepted")).select("seq", "event_type").write.mode("overwrite").parquet(
+                f"{base}/rejected/batch={batch_id}"
+            )
+            batch.select("seq", "event_type", "accepted").write.mode("overwrite").parquet(
+                f"{base}/result/batch={batch_id}"
+            )
+        finally:
+            batch.unpersist()
+
+    _batch_sink(tagged, f"{base}/checkpoint", write)
+    return spark.read.schema("seq bigint, event_type string, accepted boolean, batch bigint").parquet(
+        f"{base}/result"
+    ).select("seq", "event_type", "accepted")
+
+
+def stream_bus_deliveries(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Continuous event-bus job: admit the merged feed, run the module, deliver per subscriber."""
+    job = "stream_bus_deliveries"
+    base = job_dir(spark, job, data_dir)
+    ticks = read_table(spark, data_dir, "ticks").select(
+        "seq", F.lit("Price").alias("event_type"), "symbol", "price", F.lit(None).cast("long").alias("amount")
+    )
+    bus = read_table(spark, data_dir, "bus_events").select("seq", "event_type", "symbol", "price", "amount")
+    # One feed in arrival order; copies of one event collapse to a single row.
+    landing = build_landing(spark, ticks.unionByName(bus), f"{base}/landing", rows_per_batch, "seq")
+    feed = read_landing(spark, landing, FEED_SCHEMA).where(bus_src.is_declared())
+    prices = feed.where(
+        (F.col("event_type") == "Price") & F.col("symbol").isNotNull() & F.col("price").isNotNull()
+    ).select("seq", "symbol", "price")
+    outputs = trading.module_outputs(history_stream(prices))
+    deliveries = routing.fan_out(outputs, read_table(spark, data_dir, "subscriptions"))
+    written = _stream_to_files(spark, data_dir, job, deliveries, partition_by="subscriber")
+    return written.select("subscriber", "topic", "seq", "symbol", "price", "amount")
