@@ -6,6 +6,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import Row, SparkSession
 
+from arrivalcep.session import ship_package
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -15,8 +17,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Each test session writes its tables and stream checkpoints to a fresh folder.
     session = (
         SparkSession.builder.master("local[8]")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
         .appName("arrivalcep-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -25,8 +29,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    ship_package(session)
     yield session
 
 
