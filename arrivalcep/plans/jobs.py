@@ -186,15 +186,34 @@ def latest_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trigger_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each four-price average paired with its symbol's latest price at that moment."""
-    prices = _prices(spark, data_dir)
-    averages = windows.tumbling_mean(trading.price_history(prices), 4).withColumnRenamed("price", "avg_price")
-    joined = joins.trigger_join(averages, {"latest": prices.select("seq", "symbol", "price")}, ["symbol"])
-    return joined.select("seq", "symbol", "avg_price", F.col("latest.price").alias("price"))
+    """Each four-price average paired with its symbol's latest price at that moment.
+
+    Averages and prices come from the same keyed history, so the as-of lookup
+    is a column of the trigger's own row: the latest price at (and including)
+    the average's causing event is that event.  ``trigger_join_composed``
+    runs the general as-of operator over the separate streams and gives the
+    same rows at three times the shuffles.
+    """
+    hist = _history(spark, data_dir)
+    return hist.where(F.col("rn") % 4 == 0).select(
+        "seq", "symbol", trading.window_mean(4).alias("avg_price"), "price"
+    )
 
 
 def trigger_join_multi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each four-price average with its symbol's latest price and latest delayed price."""
+    """Each four-price average with its symbol's latest price and latest delayed price.
+
+    Fused like ``trigger_join``: the delayed row caused by the same event holds
+    the price three positions back.
+    """
+    hist = _history(spark, data_dir)
+    return hist.where(F.col("rn") % 4 == 0).select(
+        "seq", "symbol", trading.window_mean(4).alias("avg_price"), "price", F.col("back3.price").alias("delayed_price")
+    )
+
+
+def trigger_join_composed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-way trigger join written with the general as-of operator over separate streams."""
     prices = _prices(spark, data_dir)
     hist = trading.price_history(prices)
     averages = windows.tumbling_mean(hist, 4).withColumnRenamed("price", "avg_price")
@@ -372,6 +391,13 @@ def trend_buys_per_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategy_plans.trend_buys_per_strategy(_prices(spark, data_dir), strategies)
 
 
+def invalid_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored strategies that cannot run, with the reason, instead of running them."""
+    return strategy_plans.strategy_problems(read_table(spark, data_dir, "strategies")).select(
+        "strategy_id", "name", "window_size", "order_size", "symbol", "reason"
+    )
+
+
 def buy_notional_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     buys = trading.trend_buys(_history(spark, data_dir))
     return buys.groupBy("symbol").agg(

@@ -94,3 +94,12 @@ def test_rules_reject_small_windows(spark):
     hist = trading.price_history(frame(spark, SAMPLE))
     with pytest.raises(ValueError):
         trading.trend_buys(hist, window_size=1)
+
+
+def test_fused_trigger_join_equals_general_operator(spark, data_root):
+    from arrivalcep.plans import jobs
+
+    from conftest import rows_of
+
+    path = f"{data_root}/sf0.001"
+    assert rows_of(jobs.trigger_join_multi(spark, path)) == rows_of(jobs.trigger_join_composed(spark, path))
