@@ -85,9 +85,9 @@ def _step_function(keys: Sequence[str], order: str, value: str, depth: int):
             out[f"b{i}_value"] = np.where(ok & ~np.isnan(bv), bv, 0.0)
             out[f"b{i}_nan"] = ok & np.isnan(bv)
 
-        keep_tail = max(depth, 0)
-        new_tail_o = all_orders[len(all_orders) - keep_tail :] if keep_tail else all_orders[:0]
-        new_tail_v = all_values[len(all_values) - keep_tail :] if keep_tail else all_values[:0]
+        start = max(len(all_orders) - depth, 0)
+        new_tail_o = all_orders[start:]
+        new_tail_v = all_values[start:]
         state.update(
             (
                 int(seen + m),

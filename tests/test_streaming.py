@@ -51,3 +51,24 @@ def test_multi_type_split(spark, small):
     admitted = jobs.multi_type_feed(spark, small).select("seq", "event_type", F.lit(True).alias("accepted"))
     refused = jobs.rejected_events(spark, small).select("seq", "event_type", F.lit(False).alias("accepted"))
     assert rows_of(got) == rows_of(admitted.unionByName(refused))
+
+
+def test_cut_at_every_position(spark, tmp_path):
+    # A small made-up feed: interleaved symbols, a NaN, copies, a late copy and short keys.
+    rows = [
+        (1, "BP", 7.61), (2, "RDSA", 2101.0), (3, "RDSA", 2209.0), (4, "BP", 7.66), (5, "BP", 7.64),
+        (6, "BP", 7.67), (7, "X", 1.0), (7, "X", 1.0), (8, "RDSA", 2300.0), (9, "X", float("nan")),
+        (10, "RDSA", 2400.0), (11, "X", 3.0), (12, "BP", 7.9), (4, "BP", 7.66), (13, "X", 4.0),
+        (14, "X", 5.0), (15, "Y", None), (16, None, 2.0), (17, "BP", 8.0), (18, "BP", 8.1),
+    ]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(
+        [(s, k, p, None, None, None) for s, k, p in rows],
+        "seq bigint, symbol string, price double, venue string, sent_at timestamp_ntz, cond string",
+    ).coalesce(1).write.parquet(f"{folder}/ticks.parquet")
+    for name, batch_name in [("stream_delayed", "delayed_stream"), ("stream_trend_buys_pattern", "trend_buys_pattern"),
+                             ("stream_trigger_join", "trigger_join_multi")]:
+        expected = rows_of(getattr(jobs, batch_name)(spark, folder))
+        for cut in (1, 3):
+            got = rows_of(getattr(stream_jobs, name)(spark, f"{folder}/cut{cut}/..", rows_per_batch=cut))
+            assert got == expected, (name, cut)
