@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from arrivalcep.functions.columns import gt, left_sum
 from arrivalcep.operators.positions import DEFAULT_ROWS_PER_BUCKET
+from arrivalcep.operators.small_join import join_small
 from arrivalcep.operators.windows import window_values
 from arrivalcep.plans.trading import price_history
 
@@ -58,7 +59,7 @@ def trend_buys_per_strategy(
         ]
     )
     buys = hist.select("seq", "symbol", "price", F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("window_size"))
-    joined = buys.join(valid, on="window_size", how="inner").where(
+    joined = join_small(buys, valid, ["window_size"], spread_by=["seq"]).where(
         F.col("only_symbol").isNull() | (F.col("only_symbol") == F.col("symbol"))
     )
     return joined.select("strategy_id", "seq", "symbol", "price", F.col("order_size").cast("long").alias("amount"))

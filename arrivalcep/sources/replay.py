@@ -1,11 +1,16 @@
 """Replay stored events as a stream, in order, a bounded number of rows per micro-batch.
 
 A landing folder is written once per input: rows are numbered globally in
-the replay order (arrival ``seq``, or the stored file order, which keeps
-redeliveries where they arrived), cut into consecutive slices of
-``rows_per_batch`` rows and written as one file per slice
-(``part=<slice>``).  The numbering is ``keyed_position`` with no key, so it
-is spread over many tasks rather than sorted in one.
+the replay order, cut into consecutive slices of ``rows_per_batch`` rows and
+written as one file per slice (``part=<slice>``).  Two orders are offered:
+
+* the stored file order, which keeps redeliveries where they arrived.  Rows
+  are numbered without moving them: each scan partition counts its rows, a
+  running sum over those counts (one row per scan partition) gives offsets,
+  and each row's position is its partition's offset plus its index in the
+  partition;
+* an order column such as arrival ``seq``, numbered with ``keyed_position``
+  and no key, which spreads the work over many tasks.
 
 The file stream source picks files oldest first, so each slice file gets a
 modification time that rises with its slice number; reading with
@@ -18,7 +23,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrivalcep.operators.positions import DEFAULT_ROWS_PER_BUCKET, keyed_position
@@ -29,9 +34,29 @@ SLICE = "part"
 FILE_POSITION = "_file_pos"
 
 
+#: Scan partitions whose offsets may be broadcast (one small row each).
+MAX_SCAN_PARTITIONS = 2_000_000
+
+
 def with_file_position(df: DataFrame) -> DataFrame:
-    """Tag rows with their position in the stored files (file order)."""
-    return df.withColumn(FILE_POSITION, F.monotonically_increasing_id())
+    """Tag rows with their 0-based position in the stored files (file order).
+
+    Only the per-partition counts move: one row per scan partition.
+    """
+    parts = df.rdd.getNumPartitions()
+    if parts > MAX_SCAN_PARTITIONS:
+        raise ValueError(f"{parts} scan partitions; raise spark.sql.files.maxPartitionBytes")
+    tagged = df.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = counts.select(
+        "_pid",
+        F.coalesce(
+            F.sum("_rows").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    positioned = tagged.join(F.broadcast(offsets), on="_pid", how="inner")
+    return positioned.select(*df.columns, (F.col("_offset") + index).alias(FILE_POSITION))
 
 
 def build_landing(
@@ -44,18 +69,21 @@ def build_landing(
 ) -> str:
     """Write ``events`` to a landing folder in ``order``; returns its path.
 
-    ``order`` must be unique per row unless copies are meant to collapse
-    (rows equal in ``order`` are kept once).
+    With ``order=FILE_POSITION`` (see ``with_file_position``) every stored row
+    is kept in file order.  Any other ``order`` column collapses rows equal in
+    it to one, as copies of one event.
     """
     if rows_per_batch < 1:
         raise ValueError("rows_per_batch must be at least 1")
     if path_exists(spark, f"{path}/{READY_MARKER}"):
         return path
     columns = [c for c in events.columns if c != FILE_POSITION]
-    numbered = keyed_position(events, [], order, rows_per_bucket=rows_per_bucket)
-    sliced = numbered.select(
-        *columns, ((F.col("rn") - 1) / F.lit(rows_per_batch)).cast("long").alias(SLICE)
-    )
+    if order == FILE_POSITION:
+        position = events.select(*columns, F.col(FILE_POSITION).alias("_p0"))
+    else:
+        numbered = keyed_position(events, [], order, rows_per_bucket=rows_per_bucket)
+        position = numbered.select(*columns, (F.col("rn") - 1).alias("_p0"))
+    sliced = position.select(*columns, (F.col("_p0") / F.lit(rows_per_batch)).cast("long").alias(SLICE))
     sliced.repartition(SLICE).write.mode("overwrite").partitionBy(SLICE).parquet(path)
 
     # Rising modification times in slice order: the stream reads oldest first.

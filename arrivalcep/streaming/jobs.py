@@ -31,7 +31,7 @@ from arrivalcep.sources.tables import read_table
 from arrivalcep.streaming.history import first_seen_stream, history_stream
 
 #: Rows per micro-batch when replaying stored tables.
-ROWS_PER_BATCH = 25_000
+ROWS_PER_BATCH = 100_000
 
 TICK_SCHEMA = "seq bigint, symbol string, price double"
 FEED_SCHEMA = "seq bigint, event_type string, symbol string, price double, amount bigint"
@@ -61,9 +61,14 @@ def _batch_sink(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int]
     )
 
 
+def _base(spark: SparkSession, job: str, data_dir: str, rows_per_batch: int) -> str:
+    """Job folder per input and micro-batch size: a different cut is a different replay."""
+    return job_dir(spark, job, f"{data_dir}?rows_per_batch={rows_per_batch}")
+
+
 def tick_stream(spark: SparkSession, data_dir: str, job: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """The stored ticks as a stream in file order (redeliveries arrive where they were stored)."""
-    base = job_dir(spark, job, data_dir)
+    base = _base(spark, job, data_dir, rows_per_batch)
     ticks = with_file_position(read_table(spark, data_dir, "ticks")).select("seq", "symbol", "price", FILE_POSITION)
     landing = build_landing(spark, ticks, f"{base}/landing", rows_per_batch, FILE_POSITION)
     return read_landing(spark, landing, TICK_SCHEMA)
@@ -75,8 +80,10 @@ def _price_stream_history(spark: SparkSession, data_dir: str, job: str, depth: i
     return history_stream(prices, depth=depth)
 
 
-def _stream_to_files(spark: SparkSession, data_dir: str, job: str, result: DataFrame, partition_by: str | None = None) -> DataFrame:
-    base = job_dir(spark, job, data_dir)
+def _stream_to_files(
+    spark: SparkSession, data_dir: str, job: str, rows_per_batch: int, result: DataFrame, partition_by: str | None = None
+) -> DataFrame:
+    base = _base(spark, job, data_dir, rows_per_batch)
     _file_sink(result, f"{base}/out", f"{base}/checkpoint", partition_by)
     schema = result.schema
     return spark.read.schema(schema).parquet(f"{base}/out").select(*result.columns)
@@ -85,7 +92,7 @@ def _stream_to_files(spark: SparkSession, data_dir: str, job: str, result: DataF
 def _rule_job(job: str, rule: Callable[[DataFrame], DataFrame], depth: int = 3):
     def run(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
         hist = _price_stream_history(spark, data_dir, job, depth, rows_per_batch)
-        return _stream_to_files(spark, data_dir, job, rule(hist))
+        return _stream_to_files(spark, data_dir, job, rows_per_batch, rule(hist))
 
     run.__name__ = job
     return run
@@ -127,7 +134,7 @@ def stream_replay(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS
     Returns ``batch`` (micro-batch id), ``seq``, ``symbol``, ``price``.
     """
     job = "stream_replay"
-    base = job_dir(spark, job, data_dir)
+    base = _base(spark, job, data_dir, rows_per_batch)
     prices = (
         read_table(spark, data_dir, "ticks")
         .where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
@@ -146,7 +153,7 @@ def stream_replay(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS
 def stream_order_messages(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Continuous buyer text sink: one line per trend buy, written as text per micro-batch."""
     job = "stream_order_messages"
-    base = job_dir(spark, job, data_dir)
+    base = _base(spark, job, data_dir, rows_per_batch)
     hist = _price_stream_history(spark, data_dir, job, 3, rows_per_batch)
     lines = trading.trend_buys(hist).select("seq", order_line("amount", "symbol", "price").alias("line"))
 
@@ -163,7 +170,7 @@ def stream_order_messages(spark: SparkSession, data_dir: str, rows_per_batch: in
 def stream_latest_per_key(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Latest price per symbol kept by a streaming aggregation and upserted into a stored table."""
     job = "stream_latest_per_key"
-    base = job_dir(spark, job, data_dir)
+    base = _base(spark, job, data_dir, rows_per_batch)
     table = f"{base}/latest_price"
     ticks = tick_stream(spark, data_dir, job, rows_per_batch)
     prices = ticks.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
@@ -179,7 +186,7 @@ def stream_latest_per_key(spark: SparkSession, data_dir: str, rows_per_batch: in
 def stream_latest_price_upsert(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Each micro-batch of ticks merged into the stored latest-price table (no stream state)."""
     job = "stream_latest_price_upsert"
-    base = job_dir(spark, job, data_dir)
+    base = _base(spark, job, data_dir, rows_per_batch)
     table = f"{base}/latest_price"
     ticks = tick_stream(spark, data_dir, job, rows_per_batch)
 
@@ -197,7 +204,7 @@ def stream_multi_type_split(spark: SparkSession, data_dir: str, rows_per_batch:
     Returns one row per distinct ``seq``: ``seq, event_type, accepted``.
     """
     job = "stream_multi_type_split"
-    base = job_dir(spark, job, data_dir)
+    base = _base(spark, job, data_dir, rows_per_batch)
     bus = with_file_position(read_table(spark, data_dir, "bus_events")).select(
         "seq", "event_type", "symbol", "price", "amount", FILE_POSITION
     )
@@ -228,7 +235,7 @@ def stream_multi_type_split(spark: SparkSession, data_dir: str, rows_per_batch:
 def stream_bus_deliveries(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Continuous event-bus job: admit the merged feed, run the module, deliver per subscriber."""
     job = "stream_bus_deliveries"
-    base = job_dir(spark, job, data_dir)
+    base = _base(spark, job, data_dir, rows_per_batch)
     ticks = read_table(spark, data_dir, "ticks").select(
         "seq", F.lit("Price").alias("event_type"), "symbol", "price", F.lit(None).cast("long").alias("amount")
     )
@@ -241,5 +248,5 @@ def stream_bus_deliveries(spark: SparkSession, data_dir: str, rows_per_batch: in
     ).select("seq", "symbol", "price")
     outputs = trading.module_outputs(history_stream(prices))
     deliveries = routing.fan_out(outputs, read_table(spark, data_dir, "subscriptions"))
-    written = _stream_to_files(spark, data_dir, job, deliveries, partition_by="subscriber")
+    written = _stream_to_files(spark, data_dir, job, rows_per_batch, deliveries, partition_by="subscriber")
     return written.select("subscriber", "topic", "seq", "symbol", "price", "amount")

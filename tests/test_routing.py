@@ -86,3 +86,14 @@ def test_schema_mismatch_is_refused(spark):
     bad = spark.createDataFrame([(1, "BP", "7.61")], "seq bigint, symbol string, price string")
     with pytest.raises(SchemaMismatch):
         conform(bad, PRICE)
+
+
+def test_salted_fan_out_equals_broadcast(spark):
+    subs = [("buyer", "Buy"), ("debugger", "Delayed"), ("debugger", "Averages"), ("a", "Averages")]
+    bus = spark.createDataFrame(SAMPLE_FEED, FEED)
+    prices = bus.where(F.col("event_type") == "Price").select("seq", "symbol", "price")
+    outputs = trading.module_outputs(trading.price_history(prices))
+    sdf = spark.createDataFrame(subs, SUBS)
+    broadcast = routing.fan_out(outputs, sdf)
+    salted = routing.fan_out(outputs, sdf, max_broadcast_rows=0)
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, broadcast.collect()))

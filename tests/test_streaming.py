@@ -70,5 +70,5 @@ def test_cut_at_every_position(spark, tmp_path):
                              ("stream_trigger_join", "trigger_join_multi")]:
         expected = rows_of(getattr(jobs, batch_name)(spark, folder))
         for cut in (1, 3):
-            got = rows_of(getattr(stream_jobs, name)(spark, f"{folder}/cut{cut}/..", rows_per_batch=cut))
+            got = rows_of(getattr(stream_jobs, name)(spark, folder, rows_per_batch=cut))
             assert got == expected, (name, cut)
