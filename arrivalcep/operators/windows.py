@@ -12,7 +12,7 @@ Windows count rows, not time: ``F.window`` does not apply.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,3 +147,26 @@ def complete_chunks(hist: DataFrame, n: int, keys: Sequence[str] = ("symbol",),
     return hist.where(F.col("rn") % n == 0).select(
         order, *keys, F.lit(n).cast("long").alias("rows"), F.array(*window_values(n, value)).alias(f"{value}s")
     )
+
+
+def chunk_rule(
+    chunked: DataFrame,
+    keep: Callable[[Column], Column],
+    emit: Callable[[Column], Sequence[Column]],
+    keys: Sequence[str] = ("symbol",),
+    order: str = "seq",
+    value: str = "price",
+) -> DataFrame:
+    """A user rule over chunks: ``keep(values)`` filters, ``emit(values)`` maps.
+
+    Both receive the chunk's ordered array column and return Column
+    expressions, so the rule stays JVM-side; ``chunk_fold`` gives an ordered
+    fold for use inside them.
+    """
+    values = F.col(f"{value}s")
+    return chunked.where(keep(values)).select(order, *keys, *emit(values))
+
+
+def chunk_fold(values: Column, zero: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Left fold over an ordered chunk: ``step(step(zero, x1), x2) ...``."""
+    return F.aggregate(values, zero, step)

@@ -250,3 +250,35 @@ def stream_bus_deliveries(spark: SparkSession, data_dir: str, rows_per_batch: in
     deliveries = routing.fan_out(outputs, read_table(spark, data_dir, "subscriptions"))
     written = _stream_to_files(spark, data_dir, job, rows_per_batch, deliveries, partition_by="subscriber")
     return written.select("subscriber", "topic", "seq", "symbol", "price", "amount")
+
+
+def deliver_each_batch(
+    outputs: DataFrame, checkpoint: str, consumer: Callable[[DataFrame, int], None]
+) -> None:
+    """Hand every micro-batch of rule outputs to ``consumer(batch, batch_id)``.
+
+    The consumer is the per-rule sink: it sees only new rows, once per batch
+    id; a retried batch arrives again with the same id, so a consumer that
+    writes to a place named by the id stays exactly-once.
+    """
+    _batch_sink(outputs, checkpoint, consumer)
+
+
+def stream_topic_sink_files(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Continuous module: each micro-batch's rows go to their topic's own output.
+
+    Returns rows written per topic.
+    """
+    job = "stream_topic_sink_files"
+    base = _base(spark, job, data_dir, rows_per_batch)
+    hist = _price_stream_history(spark, data_dir, job, 3, rows_per_batch)
+    outputs = trading.module_outputs(hist)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("topic").parquet(f"{base}/topics/batch={batch_id}")
+
+    deliver_each_batch(outputs, f"{base}/checkpoint", write)
+    written = spark.read.schema("seq bigint, symbol string, price double, amount bigint, batch bigint, topic string").parquet(
+        f"{base}/topics"
+    )
+    return written.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))

@@ -103,3 +103,19 @@ def test_fused_trigger_join_equals_general_operator(spark, data_root):
 
     path = f"{data_root}/sf0.001"
     assert rows_of(jobs.trigger_join_multi(spark, path)) == rows_of(jobs.trigger_join_composed(spark, path))
+
+
+def test_user_chunk_rule_equals_chunk_form(spark):
+    from pyspark.sql import functions as F
+
+    df = frame(spark, SAMPLE + one_symbol([1, 2, 3, 4, 9, 1, 1, 1], symbol="Z"))
+    chunked = windows.chunks(trading.price_history(df, with_key_rows=True), 4)
+    def mean(xs):
+        return windows.chunk_fold(xs, F.lit(0.0), lambda a, x: a + x) / F.size(xs)
+
+    rule = windows.chunk_rule(
+        chunked,
+        keep=lambda xs: (F.size(xs) == 4) & (mean(xs) > F.element_at(xs, 1)),
+        emit=lambda xs: [F.element_at(xs, -1).alias("price")],
+    )
+    assert sorted((r.seq, r.price) for r in rule.collect()) == buys(trading.trend_buys_chunked(df))

@@ -72,3 +72,8 @@ def test_cut_at_every_position(spark, tmp_path):
         for cut in (1, 3):
             got = rows_of(getattr(stream_jobs, name)(spark, folder, rows_per_batch=cut))
             assert got == expected, (name, cut)
+
+
+def test_topic_sink_counts_match_batch(spark, small):
+    got = rows_of(stream_jobs.stream_topic_sink_files(spark, small, rows_per_batch=2500))
+    assert got == rows_of(jobs.topic_sink_files(spark, small))
