@@ -174,3 +174,87 @@ def first_seen_stream(events: DataFrame, keys: Sequence[str], order: str = "seq"
     )
     unpacked = stepped.select(*keys, order, F.from_json("_payload", payload_schema).alias("_p"))
     return unpacked.select(*[F.col(f"_p.{c}").alias(c) if c in payload else F.col(c) for c in columns])
+
+
+def trigger_join_stream(
+    triggers: DataFrame,
+    sides: dict[str, DataFrame],
+    keys: Sequence[str],
+    order: str = "seq",
+    inclusive: bool = True,
+) -> DataFrame:
+    """Streaming as-of join: each trigger row with the latest row of every side.
+
+    All inputs are unioned into one stream tagged by role, so one state step
+    per key sees them in ``order``; the state holds one row per side.  A
+    trigger with a missing side is dropped; side rows are never emitted.  With
+    ``inclusive`` a side row with the trigger's own ``order`` counts as seen.
+    Payloads cross the Python boundary as JSON text.  Rows at or below the
+    key's highest processed ``order`` are repeats and change nothing.
+    """
+    keys = list(keys)
+    names = list(sides)
+    side_rank, trig_rank = (0, 1) if inclusive else (1, 0)
+    trig_payload = [c for c in triggers.columns if c not in keys and c != order]
+    parts = [
+        triggers.select(
+            *keys, order, F.lit("").alias("_role"), F.lit(trig_rank).alias("_rank"),
+            F.to_json(F.struct(*trig_payload)).alias("_payload"),
+        )
+    ]
+    side_schemas = {}
+    for n in names:
+        payload = [c for c in sides[n].columns if c not in keys]
+        side_schemas[n] = sides[n].select(*payload).schema
+        parts.append(
+            sides[n].select(
+                *keys, order, F.lit(n).alias("_role"), F.lit(side_rank).alias("_rank"),
+                F.to_json(F.struct(*payload)).alias("_payload"),
+            )
+        )
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+
+    schema_fields = [f"{f.name} {f.dataType.simpleString()}" for f in tagged.select(*keys, order).schema.fields]
+    out_schema = ", ".join(schema_fields + ["_payload string"] + [f"_side_{n} string" for n in names])
+    state_schema = "last_order long, " + ", ".join(f"side_{i} string" for i in range(len(names)))
+
+    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        parts_ = [p for p in frames if len(p)]
+        if not parts_:
+            return
+        batch = pd.concat(parts_, ignore_index=True)
+        batch = batch.drop_duplicates(subset=[order, "_role"]).sort_values([order, "_rank"], kind="stable")
+        if state.exists:
+            last, *latest = state.get
+            latest = list(latest)
+            batch = batch[batch[order] > last]
+        else:
+            last, latest = None, [None] * len(names)
+        if not len(batch):
+            return
+        rows = []
+        for o, role, payload in zip(batch[order].tolist(), batch["_role"].tolist(), batch["_payload"].tolist()):
+            if role:
+                latest[names.index(role)] = payload
+            elif all(v is not None for v in latest):
+                rows.append((*key, o, payload, *latest))
+        state.update((int(batch[order].iloc[-1]), *latest))
+        if rows:
+            yield pd.DataFrame(rows, columns=keys + [order, "_payload"] + [f"_side_{n}" for n in names])
+
+    joined = tagged.groupBy(*keys).applyInPandasWithState(
+        step,
+        outputStructType=out_schema,
+        stateStructType=state_schema,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    trig_schema = triggers.select(*trig_payload).schema
+    return joined.select(
+        *keys,
+        order,
+        F.from_json("_payload", trig_schema).alias("_t"),
+        *[F.from_json(f"_side_{n}", side_schemas[n]).alias(n) for n in names],
+    ).select(*keys, order, *[F.col(f"_t.{c}").alias(c) for c in trig_payload], *names)

@@ -28,7 +28,7 @@ from arrivalcep.session import job_dir
 from arrivalcep.sources import bus as bus_src
 from arrivalcep.sources.replay import FILE_POSITION, build_landing, read_landing, with_file_position
 from arrivalcep.sources.tables import read_table
-from arrivalcep.streaming.history import first_seen_stream, history_stream
+from arrivalcep.streaming.history import first_seen_stream, history_stream, trigger_join_stream
 
 #: Rows per micro-batch when replaying stored tables.
 ROWS_PER_BATCH = 100_000
@@ -282,3 +282,35 @@ def stream_topic_sink_files(spark: SparkSession, data_dir: str, rows_per_batch:
         f"{base}/topics"
     )
     return written.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def stream_caller_buys_vs_market(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Continuous as-of join: each caller Buy order with the latest tick price before it.
+
+    Ticks and bus events are replayed as one feed in arrival order, tagged by source.
+    """
+    job = "stream_caller_buys_vs_market"
+    ticks = read_table(spark, data_dir, "ticks").select(
+        "seq", F.lit("Price").alias("event_type"), "symbol", "price",
+        F.lit(None).cast("long").alias("amount"), F.lit("ticks").alias("source"),
+    )
+    bus = read_table(spark, data_dir, "bus_events").select(
+        "seq", "event_type", "symbol", "price", "amount", F.lit("bus_events").alias("source")
+    )
+    base = _base(spark, job, data_dir, rows_per_batch)
+    landing = build_landing(spark, ticks.unionByName(bus), f"{base}/landing", rows_per_batch, "seq")
+    feed = read_landing(spark, landing, f"{FEED_SCHEMA}, source string").where(
+        F.col("symbol").isNotNull() & F.col("price").isNotNull()
+    )
+    orders = feed.where((F.col("source") == "bus_events") & (F.col("event_type") == "Buy"))
+    market = feed.where(F.col("source") == "ticks")
+    joined = trigger_join_stream(
+        orders.select("symbol", "seq", "price", "amount"),
+        {"market": market.select("symbol", "seq", "price")},
+        ["symbol"],
+        inclusive=False,
+    )
+    result = joined.select(
+        "seq", "symbol", "price", "amount", F.col("market.seq").alias("market_seq"), F.col("market.price").alias("market_price")
+    )
+    return _stream_to_files(spark, data_dir, job, rows_per_batch, result)

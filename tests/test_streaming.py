@@ -77,3 +77,9 @@ def test_cut_at_every_position(spark, tmp_path):
 def test_topic_sink_counts_match_batch(spark, small):
     got = rows_of(stream_jobs.stream_topic_sink_files(spark, small, rows_per_batch=2500))
     assert got == rows_of(jobs.topic_sink_files(spark, small))
+
+
+@pytest.mark.parametrize("cut", [700, 100_000])
+def test_streaming_as_of_join(spark, small, cut):
+    got = rows_of(stream_jobs.stream_caller_buys_vs_market(spark, small, rows_per_batch=cut))
+    assert got == rows_of(jobs.caller_buys_vs_market(spark, small))
