@@ -1,4 +1,4 @@
-"""Keyed positions and histories against a brute-force reference, at any range size."""
+"""Keyed positions and histories against brute-force versions, at any range size."""
 
 import math
 
