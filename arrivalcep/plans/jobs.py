@@ -449,3 +449,55 @@ def latest_price_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     latest_table.merge_latest(spark, table, prices)
     latest_table.merge_latest(spark, table, prices)
     return latest_table.current(spark, table)
+
+
+# --- data quality of the feeds ------------------------------------------------
+
+#: A price at least this many times the previous one (or at most its inverse) is a spike.
+SPIKE_RATIO = 10.0
+
+
+def normalized_symbol(col: str = "symbol") -> "F.Column":
+    """Upper-case code with no-break spaces and outer spaces removed."""
+    return F.upper(F.trim(F.regexp_replace(F.col(col), "\u00a0", " ")))
+
+
+def symbol_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instrument codes sent in more than one spelling (case, spaces, no-break spaces).
+
+    The rules key on symbols exactly as sent, so each variant is its own key;
+    this report shows which keys a data team may want to merge upstream.
+    """
+    events = _prices(spark, data_dir).dropDuplicates(["seq"])
+    per_variant = events.groupBy(normalized_symbol().alias("code"), "symbol").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_variant.groupBy("code")
+        .agg(
+            F.count(F.lit(1)).alias("variants"),
+            F.sort_array(F.collect_list("symbol")).alias("spellings"),
+            F.sum("n").alias("events"),
+        )
+        .where(F.col("variants") > 1)
+    )
+
+
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices at least ``SPIKE_RATIO`` times, or at most a ``SPIKE_RATIO``-th of, the symbol's previous price."""
+    hist = _history(spark, data_dir, depth=1)
+    prev = F.col("back1.price")
+    positive = (F.col("price") > 0) & (prev > 0) & ~F.isnan("price") & ~F.isnan(prev)
+    spike = (F.col("price") >= prev * SPIKE_RATIO) | (F.col("price") * SPIKE_RATIO <= prev)
+    return hist.where(positive & spike).select(
+        "seq", "symbol", "price", prev.alias("prev_price"), (F.col("price") / prev).alias("ratio")
+    )
+
+
+def late_ticks_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: late ticks, the largest lag and approximate median and 99th-percentile lag."""
+    late = late_ticks(spark, data_dir)
+    return late.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("late_ticks"),
+        F.max("behind_us").alias("max_behind_us"),
+        F.percentile_approx("behind_us", 0.5).alias("p50_behind_us"),
+        F.percentile_approx("behind_us", 0.99).alias("p99_behind_us"),
+    )

@@ -119,3 +119,16 @@ def test_user_chunk_rule_equals_chunk_form(spark):
         emit=lambda xs: [F.element_at(xs, -1).alias("price")],
     )
     assert sorted((r.seq, r.price) for r in rule.collect()) == buys(trading.trend_buys_chunked(df))
+
+
+def test_late_ticks_by_symbol_counts(spark, data_root):
+    from arrivalcep.plans import jobs
+
+    path = f"{data_root}/sf0.001"
+    late = jobs.late_ticks(spark, path)
+    expected = {}
+    for r in late.collect():
+        n, m = expected.get(r.symbol, (0, 0))
+        expected[r.symbol] = (n + 1, max(m, r.behind_us))
+    got = {r.symbol: (r.late_ticks, r.max_behind_us) for r in jobs.late_ticks_by_symbol(spark, path).collect()}
+    assert got == expected
