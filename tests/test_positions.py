@@ -10,6 +10,7 @@ from arrivalcep.operators.positions import keyed_history, prior_max
 
 SCHEMA = "k string, seq bigint, v double"
 
+# Made-up keyed events: few keys (one of them hot), small order values so copies and ties occur.
 events = st.lists(
     st.tuples(st.sampled_from(["a", "b", "hot"]), st.integers(0, 60), st.sampled_from([1.0, 2.5, -3.0, math.nan])),
     max_size=60,

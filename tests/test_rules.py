@@ -9,6 +9,7 @@ from arrivalcep.operators import windows
 from arrivalcep.plans import trading
 
 SCHEMA = "seq bigint, symbol string, price double"
+# Six made-up prices for two symbols; window 4 yields one buy of BP at 7.67.
 SAMPLE = [(1, "BP", 7.61), (2, "RDSA", 2101.0), (3, "RDSA", 2209.0), (4, "BP", 7.66), (5, "BP", 7.64), (6, "BP", 7.67)]
 
 
@@ -40,7 +41,7 @@ def test_sample_outputs(spark, rows_per_bucket):
 
 
 EDGE_CASES = {
-    # name: (prices, window, join/chunk buys, pattern buys)
+    # Made-up price runs. name: (prices, window, join/chunk buys, pattern buys)
     "rising": (list(range(1, 10)), 4, [(4, 4.0), (8, 8.0)], [(k, float(k)) for k in range(4, 10)]),
     "spike": ([10, 30, 10, 2], 4, [(4, 2.0)], [(4, 2.0)]),
     "dip": ([20, 10, 10, 25], 4, [], []),
