@@ -19,6 +19,7 @@ their 64-bit patterns.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -188,9 +189,13 @@ def trigger_join_stream(
     All inputs are unioned into one stream tagged by role, so one state step
     per key sees them in ``order``; the state holds one row per side.  A
     trigger with a missing side is dropped; side rows are never emitted.  With
-    ``inclusive`` a side row with the trigger's own ``order`` counts as seen.
-    Payloads cross the Python boundary as JSON text.  Rows at or below the
-    key's highest processed ``order`` are repeats and change nothing.
+    ``inclusive`` a side row with the trigger's own ``order`` counts as seen;
+    output is append-only, so such a side row must not arrive in a later
+    micro-batch than its trigger (a merged feed puts sides first within a
+    tie).  Strict joins are exact however the ties are cut: the state keeps
+    each side's previous row for a trigger that ties the latest one.  Payloads cross the
+    Python boundary as JSON text.  Rows below the key's highest processed
+    ``order``, or of a role already seen there, are repeats and change nothing.
     """
     keys = list(keys)
     names = list(sides)
@@ -218,7 +223,9 @@ def trigger_join_stream(
 
     schema_fields = [f"{f.name} {f.dataType.simpleString()}" for f in tagged.select(*keys, order).schema.fields]
     out_schema = ", ".join(schema_fields + ["_payload string"] + [f"_side_{n} string" for n in names])
-    state_schema = "last_order long, " + ", ".join(f"side_{i} string" for i in range(len(names)))
+    # Per side: latest payload, its order, and the payload it replaced (for a
+    # strict trigger that ties the latest side row across a batch edge).
+    state_schema = "last_order long, roles_at_last array<string>, sides string"
 
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         parts_ = [p for p in frames if len(p)]
@@ -227,20 +234,33 @@ def trigger_join_stream(
         batch = pd.concat(parts_, ignore_index=True)
         batch = batch.drop_duplicates(subset=[order, "_role"]).sort_values([order, "_rank"], kind="stable")
         if state.exists:
-            last, *latest = state.get
-            latest = list(latest)
-            batch = batch[batch[order] > last]
+            last, seen_roles, sides_json = state.get
+            seen_roles = set(seen_roles or [])
+            side_state = json.loads(sides_json)
+            # New: a later order, or a role not yet seen at the last order (a tie cut by the batch edge).
+            fresh = (batch[order] > last) | ((batch[order] == last) & ~batch["_role"].isin(seen_roles))
+            batch = batch[fresh]
         else:
-            last, latest = None, [None] * len(names)
+            last, seen_roles, side_state = None, set(), {n: [None, None, None] for n in names}
         if not len(batch):
             return
         rows = []
         for o, role, payload in zip(batch[order].tolist(), batch["_role"].tolist(), batch["_payload"].tolist()):
             if role:
-                latest[names.index(role)] = payload
-            elif all(v is not None for v in latest):
-                rows.append((*key, o, payload, *latest))
-        state.update((int(batch[order].iloc[-1]), *latest))
+                current, _, _ = side_state[role]
+                side_state[role] = [payload, o, current]
+                continue
+            partners = []
+            for n in names:
+                current, at, before = side_state[n]
+                partners.append(current if inclusive or at is None or at < o else before)
+            if all(v is not None for v in partners):
+                rows.append((*key, o, payload, *partners))
+        top = int(batch[order].iloc[-1])
+        roles_at_top = set(batch.loc[batch[order] == top, "_role"].tolist())
+        if last is not None and top == last:
+            roles_at_top |= seen_roles
+        state.update((top, sorted(roles_at_top), json.dumps(side_state)))
         if rows:
             yield pd.DataFrame(rows, columns=keys + [order, "_payload"] + [f"_side_{n}" for n in names])
 

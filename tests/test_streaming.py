@@ -83,3 +83,43 @@ def test_topic_sink_counts_match_batch(spark, small):
 def test_streaming_as_of_join(spark, small, cut):
     got = rows_of(stream_jobs.stream_caller_buys_vs_market(spark, small, rows_per_batch=cut))
     assert got == rows_of(jobs.caller_buys_vs_market(spark, small))
+
+
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_stream_trigger_join_with_ties_matches_batch(spark, tmp_path, inclusive):
+    import random
+
+    from arrivalcep.operators.joins import trigger_join
+    from arrivalcep.sources.replay import FILE_POSITION, build_landing, read_landing, with_file_position
+    from arrivalcep.streaming.history import trigger_join_stream
+
+    # A made-up feed in arrival order: triggers and side rows, some sharing a seq (caused by one event).
+    rng = random.Random(11)
+    rows = []
+    for seq in range(1, 160):
+        key = rng.choice(["a", "b", "c"])
+        roles = rng.choice([["t"], ["s"], ["s"], ["s", "t"]])
+        rows += [(key, seq, role, float(rng.randint(1, 9))) for role in roles]
+    feed = spark.createDataFrame(rows, "k string, seq bigint, role string, v double").coalesce(1)
+    landing = build_landing(spark, with_file_position(feed), str(tmp_path / "landing"), 7, FILE_POSITION)
+    stream = read_landing(spark, landing, "k string, seq bigint, role string, v double")
+    joined = trigger_join_stream(
+        stream.where("role = 't'").select("k", "seq", "v"),
+        {"side": stream.where("role = 's'").select("k", "seq", "v")},
+        ["k"],
+        inclusive=inclusive,
+    )
+    name = f"tj_{int(inclusive)}"
+    query = (
+        joined.writeStream.format("memory").queryName(name)
+        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    got = rows_of(spark.sql(f"SELECT k, seq, v, side FROM {name}"))
+    batch = trigger_join(
+        feed.where("role = 't'").select("k", "seq", "v"),
+        {"side": feed.where("role = 's'").select("k", "seq", "v")},
+        ["k"],
+        inclusive=inclusive,
+    )
+    assert got == rows_of(batch)
