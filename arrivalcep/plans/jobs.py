@@ -76,14 +76,17 @@ def tick_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_type_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bus events of the declared types Price, Buy and Sell, one per seq, fields as stored."""
     return bus_src.admit(_bus(spark, data_dir))[0]
 
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bus events of undeclared types (including wrong case and null), which the bus refuses."""
     return bus_src.admit(_bus(spark, data_dir))[1]
 
 
 def merged_bus_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks and admitted caller events as one feed, each tagged with its type and source table."""
     return bus_src.merged_feed(_ticks(spark, data_dir), _bus(spark, data_dir))
 
 
@@ -108,6 +111,7 @@ def split_feed_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price events delivered more than once: seq, symbol and the number of copies."""
     return (
         _ticks(spark, data_dir)
         .groupBy("seq")
@@ -130,46 +134,57 @@ def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's prices numbered by arrival: the position every count window is built on."""
     return positions.keyed_position(_prices(spark, data_dir), ["symbol"]).select("seq", "symbol", "price", "rn")
 
 
 def sliding_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every tick, count, oldest value, left-to-right sum and mean of its symbol's last three prices."""
     return windows.sliding_summary(_history(spark, data_dir, depth=2), 3)
 
 
 def sliding_window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last three prices each symbol's sliding window holds after all input."""
     return windows.window_contents(_history(spark, data_dir, depth=2, with_key_rows=True), 3)
 
 
 def delayed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's prices delayed by three positions (the remove stream of a window of three)."""
     return windows.delayed(_history(spark, data_dir), 3)
 
 
 def tumbling_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices released in complete groups of four per symbol, with batch number and release seq."""
     return windows.tumbling_rows(_history(spark, data_dir), 4)
 
 
 def count_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's prices cut into ordered chunks of four, including a short final chunk."""
     return windows.chunks(_history(spark, data_dir, with_key_rows=True), 4)
 
 
 def short_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's incomplete final chunk, which the chunk form flushes at end of input."""
     return windows.short_chunks(_history(spark, data_dir, with_key_rows=True), 4)
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest price of each symbol."""
     return windows.latest_per_key(_prices(spark, data_dir))
 
 
 def window_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oldest and newest price of every complete tumbling window of four."""
     return windows.window_endpoints(_history(spark, data_dir), 4)
 
 
 def batch_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every fourth price of a symbol, the left-to-right mean of those four prices."""
     return windows.tumbling_mean(_history(spark, data_dir), 4)
 
 
 def chunk_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chunk of four: size, left-to-right sum from 0.0 and mean."""
     return windows.chunk_stats(windows.chunks(_history(spark, data_dir, with_key_rows=True), 4))
 
 
@@ -241,10 +256,12 @@ def caller_buys_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def followed_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tick paired with the next tick of its symbol (other symbols skipped, no time limit)."""
     return patterns.followed_by(_history(spark, data_dir, depth=1))
 
 
 def sequence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every overlapping four-step match per symbol, steps tagged a, b, c, d."""
     return patterns.sequence_matches(_history(spark, data_dir))
 
 
@@ -252,28 +269,34 @@ def sequence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_buys_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend rule, join form: buy 1000 when a window of four's mean beats its oldest price."""
     return trading.trend_buys(_history(spark, data_dir))
 
 
 def trend_buys_chunked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend rule, chunk form: complete chunks of four whose mean beats the first price."""
     return trading.trend_buys_chunked(_prices(spark, data_dir))
 
 
 def trend_buys_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend rule, pattern form: every price starts a four-step match; buy when the sum beats four times the first."""
     return trading.trend_buys_pattern(_history(spark, data_dir))
 
 
 def trader_module_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published row of the module's named rules Delayed, Averages and Buy."""
     return trading.module_outputs(_history(spark, data_dir))
 
 
 def rule_set_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The module deployed with only Buy named: Delayed and Averages feed it but publish nothing."""
     return trading.module_outputs(_history(spark, data_dir), named=("Buy",)).select(
         "topic", "seq", "symbol", "price", "amount"
     )
 
 
 def topic_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Module outputs wrapped as topic, causing seq and payload struct."""
     return trading.envelope(trading.module_outputs(_history(spark, data_dir)))
 
 
@@ -300,6 +323,7 @@ def _deliver(spark: SparkSession, deliveries: DataFrame, job: str, data_dir: str
 
 
 def topic_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Module outputs delivered to every exact-topic subscriber, written one folder per subscriber."""
     outputs = trading.envelope(trading.module_outputs(_history(spark, data_dir)))
     deliveries = routing.fan_out(outputs, read_table(spark, data_dir, "subscriptions"))
     written = _deliver(spark, deliveries, "topic_fanout", data_dir, f"topic string, seq bigint, payload {PAYLOAD}, subscriber string")
@@ -312,6 +336,7 @@ def _bus_module_outputs(spark: SparkSession, data_dir: str, feed: bool) -> DataF
 
 
 def module_bus_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-bus job: module over all Price events of the bus, delivered per exact-topic subscriber."""
     deliveries = routing.fan_out(_bus_module_outputs(spark, data_dir, feed=False), read_table(spark, data_dir, "subscriptions"))
     written = _deliver(
         spark, deliveries, "module_bus_deliveries", data_dir,
@@ -321,6 +346,7 @@ def module_bus_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statement_bus_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-bus job with a debug rule republishing every Price event as Feed, delivered per subscriber."""
     deliveries = routing.fan_out(_bus_module_outputs(spark, data_dir, feed=True), read_table(spark, data_dir, "subscriptions"))
     written = _deliver(
         spark, deliveries, "statement_bus_deliveries", data_dir,
@@ -330,12 +356,14 @@ def statement_bus_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscriber_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries per subscriber and topic of the event-bus job, counted without materialising them."""
     return routing.delivery_counts(
         _bus_module_outputs(spark, data_dir, feed=False), read_table(spark, data_dir, "subscriptions")
     )
 
 
 def dead_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriptions whose topic no rule publishes, so they can never receive anything."""
     return routing.dead_subscriptions(read_table(spark, data_dir, "subscriptions"), STATEMENT_BUS_TOPICS)
 
 
@@ -385,6 +413,7 @@ def derived_buy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_buys_per_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend rule, join form, once per valid stored strategy; invalid ones are written to a report."""
     strategies = read_table(spark, data_dir, "strategies")
     out = job_dir(spark, "trend_buys_per_strategy", data_dir)
     strategy_plans.strategy_problems(strategies).write.mode("overwrite").parquet(f"{out}/invalid_strategies")
@@ -399,6 +428,7 @@ def invalid_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buy_notional_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: trend buys, shares and notional value."""
     buys = trading.trend_buys(_history(spark, data_dir))
     return buys.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("buys"),
