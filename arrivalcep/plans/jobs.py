@@ -26,7 +26,7 @@ from arrivalcep.plans import latest_table, strategies as strategy_plans, trading
 from arrivalcep.session import job_dir
 from arrivalcep.sources import bus as bus_src
 from arrivalcep.sources.tables import read_table
-from arrivalcep.sources.typed import price_rows, split_valid_prices
+from arrivalcep.sources.typed import price_rows, split_valid_prices, validate_prices
 
 #: Topics the statement bus publishes: the debug feed and the module's rules.
 STATEMENT_BUS_TOPICS = ("Feed", "Delayed", "Averages", "Buy")
@@ -62,12 +62,16 @@ def _history(spark: SparkSession, data_dir: str, depth: int = 3, with_key_rows:
 
 
 def typed_tick_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted price events, one per ``seq``; rejects go to a quarantine table."""
-    accepted, rejected = split_valid_prices(_ticks(spark, data_dir))
-    out = job_dir(spark, "typed_tick_source", data_dir)
-    accepted.write.mode("overwrite").parquet(f"{out}/accepted")
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/accepted").select("seq", "symbol", "price")
+    """Accepted price events, one per ``seq``; rejects go to a quarantine table.
+
+    One pass: the distinct events are written once, split by outcome into
+    ``outcome=accepted`` and ``outcome=quarantine`` (the latter with its reason).
+    """
+    out = f"{job_dir(spark, 'typed_tick_source', data_dir)}/events"
+    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
+    events = validate_prices(_ticks(spark, data_dir))
+    events.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out)
+    return spark.read.schema("seq bigint, symbol string, price double").parquet(f"{out}/outcome=accepted")
 
 
 def tick_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

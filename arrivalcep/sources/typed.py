@@ -54,16 +54,24 @@ def price_rows(ticks: DataFrame) -> DataFrame:
     return prices.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
 
 
+def validate_prices(ticks: DataFrame) -> DataFrame:
+    """Distinct price events (one per ``seq``) with ``reason``: null when the
+    event can enter the rules, ``null_symbol`` or ``null_price`` otherwise."""
+    events = conform(ticks, PRICE).dropDuplicates(["seq"])
+    reason = (
+        F.when(F.col("symbol").isNull(), F.lit("null_symbol"))
+        .when(F.col("price").isNull(), F.lit("null_price"))
+    )
+    return events.withColumn("reason", reason)
+
+
 def split_valid_prices(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split ticks into (accepted, rejected) price events, one row per ``seq``.
 
     Rejected rows carry ``reason``: ``null_symbol`` when the symbol is missing,
     else ``null_price``.
     """
-    events = conform(ticks, PRICE).dropDuplicates(["seq"])
-    ok = F.col("symbol").isNotNull() & F.col("price").isNotNull()
-    accepted = events.where(ok)
-    rejected = events.where(~ok).withColumn(
-        "reason", F.when(F.col("symbol").isNull(), F.lit("null_symbol")).otherwise(F.lit("null_price"))
-    )
+    validated = validate_prices(ticks)
+    accepted = validated.where(F.col("reason").isNull()).drop("reason")
+    rejected = validated.where(F.col("reason").isNotNull())
     return accepted, rejected
