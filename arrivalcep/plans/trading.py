@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from arrivalcep.functions.columns import array_left_sum, gt, left_sum
 from arrivalcep.operators.positions import DEFAULT_ROWS_PER_BUCKET, keyed_history
-from arrivalcep.operators.windows import chunks, window_values
+from arrivalcep.operators.windows import complete_chunks, window_values
 
 WINDOW_SIZE = 4
 ORDER_SIZE = 1000
@@ -88,9 +88,15 @@ def trend_buys_from_chunks(chunked: DataFrame, window_size: int = WINDOW_SIZE, o
     )
 
 
-def trend_buys_chunked(prices: DataFrame, window_size: int = WINDOW_SIZE, order_size: int = ORDER_SIZE, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    hist = price_history(prices, depth=window_size - 1, with_key_rows=True, rows_per_bucket=rows_per_bucket)
-    return trend_buys_from_chunks(chunks(hist, window_size), window_size, order_size)
+def trend_buys_chunked(
+    prices: DataFrame,
+    window_size: int = WINDOW_SIZE,
+    order_size: int = ORDER_SIZE,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Chunk form over prices; a short final chunk never buys, so only complete chunks are cut."""
+    hist = price_history(prices, depth=window_size - 1, rows_per_bucket=rows_per_bucket)
+    return trend_buys_from_chunks(complete_chunks(hist, window_size), window_size, order_size)
 
 
 def pattern_condition(steps: int = 4) -> Column:
