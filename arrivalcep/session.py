@@ -13,6 +13,9 @@ import hashlib
 from pyspark.sql import SparkSession
 
 PACKAGE_FOLDER = "arrivalcep"
+#: Version of what jobs keep between runs (landings, stream state, sinks).
+#: Raise it when that layout changes, so no run resumes from an older layout.
+STORAGE_LAYOUT = 2
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -26,7 +29,7 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder of one job over one input: reruns on the same input reuse it."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/{PACKAGE_FOLDER}/{job}/{tag}"
+    return f"{shared_dir(spark)}/{PACKAGE_FOLDER}/layout{STORAGE_LAYOUT}/{job}/{tag}"
 
 
 def _fs(spark: SparkSession, path: str):
