@@ -81,12 +81,19 @@ def jvm_double_repr(x: float) -> str:
     return f"{sign}{digits[0]}.{digits[1:] or '0'}E{exp10}"
 
 
-@F.pandas_udf(StringType())
-def java_double_text(values: pd.Series) -> pd.Series:
-    """Vectorised ``jvm_double_repr``; Arrow hands nulls over as NaN."""
+def _render_doubles(values: pd.Series) -> pd.Series:
     return values.map(jvm_double_repr)
 
 
+def java_double_text(col: Column | str) -> Column:
+    """Vectorised ``jvm_double_repr`` as a pandas UDF (Arrow hands nulls over as NaN).
+
+    Built per call: a UDF records the Python files shipped to workers when
+    its column is first built, so a fresh one sees the current session's.
+    """
+    return F.pandas_udf(_render_doubles, StringType())(col_of(col))
+
+
 def order_line(amount: Column | str, symbol: Column | str, price: Column | str) -> Column:
     """The buyer's message: ``Buyer got a new order: <amount> <symbol> @ $<price>``."""
     return F.concat(

@@ -27,7 +27,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Stable folder of one job over one input: reruns on the same input reuse it."""
+    """Stable folder of one job over one input: reruns on the same input reuse it.
+
+    Jobs with a folder may run Python steps (state steps, text rendering), so
+    the package is shipped to the workers here as well.
+    """
+    ship_package(spark)
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/{PACKAGE_FOLDER}/layout{STORAGE_LAYOUT}/{job}/{tag}"
 
