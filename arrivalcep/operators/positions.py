@@ -89,12 +89,13 @@ def keyed_history(
     staged = staged.dropDuplicates(part_cols + [order])
 
     in_range = Window.partitionBy(*part_cols).orderBy(order)
-    whole_range = Window.partitionBy(*part_cols)
     event = F.struct(*[F.col(c) for c in [order] + carry])
 
     local = [F.row_number().over(in_range).alias("_lrn")]
     if depth:
-        local.append(F.count(F.lit(1)).over(whole_range).alias("_bn"))
+        # The last `depth` rows of a range are those with no row `depth` ahead:
+        # an offset frame, so the window never buffers a whole range.
+        local.append(F.lead(F.col(order), depth).over(in_range).isNull().alias("_is_tail"))
     for i in range(1, depth + 1):
         local.append(F.lag(event, i).over(in_range).alias(f"_lag{i}"))
     numbered = staged.select("*", *local)
@@ -104,10 +105,7 @@ def keyed_history(
     if depth:
         tail = F.array_sort(
             F.collect_list(
-                F.when(
-                    F.col("_lrn") > F.col("_bn") - depth,
-                    F.struct(F.col("_lrn").alias("i"), event.alias("e")),
-                )
+                F.when(F.col("_is_tail"), F.struct(F.col("_lrn").alias("i"), event.alias("e")))
             )
         )
         per_range.append(F.transform(tail, lambda t: t["e"]).alias("_tail"))
