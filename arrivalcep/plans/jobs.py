@@ -23,7 +23,7 @@ from arrivalcep.functions.columns import array_left_sum, gt, order_line, java_do
 from arrivalcep.operators import joins, patterns, routing, windows
 from arrivalcep.operators import positions
 from arrivalcep.plans import latest_table, strategies as strategy_plans, trading
-from arrivalcep.session import job_dir
+from arrivalcep.session import job_dir, run_dir
 from arrivalcep.sources import bus as bus_src
 from arrivalcep.sources.tables import read_table
 from arrivalcep.sources.typed import price_rows, split_valid_prices, validate_prices
@@ -67,10 +67,10 @@ def typed_tick_source(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass: the distinct events are written once, split by outcome into
     ``outcome=accepted`` and ``outcome=quarantine`` (the latter with its reason).
     """
-    out = f"{job_dir(spark, 'typed_tick_source', data_dir)}/events"
+    out = f"{run_dir(spark, 'typed_tick_source', data_dir)}/events"
     outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
     events = validate_prices(_ticks(spark, data_dir))
-    events.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out)
+    events.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(out)
     return spark.read.schema("seq bigint, symbol string, price double").parquet(f"{out}/outcome=accepted")
 
 
@@ -96,13 +96,13 @@ def merged_bus_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_feed_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one table per declared type with its own fields; report rows written."""
-    out = job_dir(spark, "split_feed_by_type", data_dir)
+    out = run_dir(spark, "split_feed_by_type", data_dir)
     bus = _bus(spark, data_dir)
     counts = []
     for name in bus_src.DECLARED_TYPES:
         typed = bus_src.caller_events(bus, name)
         table = bus_src.split_by_type(typed)[name]
-        table.write.mode("overwrite").parquet(f"{out}/{name}")
+        table.write.parquet(f"{out}/{name}")
         counts.append(
             spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("event_type"), "rows"
@@ -313,7 +313,7 @@ def feed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_sink_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each published topic to its own output; report rows per topic."""
-    out = f"{job_dir(spark, 'topic_sink_files', data_dir)}/topics"
+    out = f"{run_dir(spark, 'topic_sink_files', data_dir)}/topics"
     routing.write_partitioned(trading.module_outputs(_history(spark, data_dir)), out, "topic")
     written = spark.read.schema("seq bigint, symbol string, price double, amount bigint, topic string").parquet(out)
     return written.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))
@@ -321,7 +321,7 @@ def topic_sink_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _deliver(spark: SparkSession, deliveries: DataFrame, job: str, data_dir: str, schema: str) -> DataFrame:
     """Write deliveries to one output per subscriber and return what was written."""
-    out = f"{job_dir(spark, job, data_dir)}/subscribers"
+    out = f"{run_dir(spark, job, data_dir)}/subscribers"
     routing.write_partitioned(deliveries, out, "subscriber")
     return spark.read.schema(schema).parquet(out)
 
@@ -380,10 +380,10 @@ def actor_module_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer's text sink: one line per trend buy, written as text."""
-    out = f"{job_dir(spark, 'order_messages', data_dir)}/lines"
+    out = f"{run_dir(spark, 'order_messages', data_dir)}/lines"
     buys = trading.trend_buys(_history(spark, data_dir))
     lines = buys.select("seq", order_line("amount", "symbol", "price").alias("line"))
-    lines.select("line").write.mode("overwrite").text(out)
+    lines.select("line").write.text(out)
     return lines
 
 
@@ -398,12 +398,12 @@ def debug_line(topic: str = "topic") -> "F.Column":
 
 def debugger_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debugger's text sink on the statement bus: one line per event it receives."""
-    out = f"{job_dir(spark, 'debugger_messages', data_dir)}/lines"
+    out = f"{run_dir(spark, 'debugger_messages', data_dir)}/lines"
     outputs = _bus_module_outputs(spark, data_dir, feed=True)
     subs = read_table(spark, data_dir, "subscriptions").where(F.col("subscriber") == DEBUGGER)
     received = routing.fan_out(outputs, subs)
     lines = received.select("topic", "seq", debug_line().alias("line"))
-    lines.select("line").write.mode("overwrite").text(out)
+    lines.select("line").write.text(out)
     return lines
 
 
@@ -419,8 +419,8 @@ def derived_buy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_buys_per_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend rule, join form, once per valid stored strategy; invalid ones are written to a report."""
     strategies = read_table(spark, data_dir, "strategies")
-    out = job_dir(spark, "trend_buys_per_strategy", data_dir)
-    strategy_plans.strategy_problems(strategies).write.mode("overwrite").parquet(f"{out}/invalid_strategies")
+    out = run_dir(spark, "trend_buys_per_strategy", data_dir)
+    strategy_plans.strategy_problems(strategies).write.parquet(f"{out}/invalid_strategies")
     return strategy_plans.trend_buys_per_strategy(_prices(spark, data_dir), strategies)
 
 

@@ -1,11 +1,13 @@
 """A stored table of the latest price per symbol, maintained by merges.
 
 The table is a folder of numbered versions (``version=N``), each a complete
-snapshot.  A merge reads the newest version below the one it writes, keeps
-per symbol the row with the higher ``seq`` and writes the next version.
-Because a row is replaced only by a higher ``seq``, merging the same input
-twice changes nothing and parts merged in any order give the same table.
-A retried merge rewrites the same version number, so it is harmless.
+snapshot written to its own attempt folder; a version counts once one of its
+attempts has committed.  A merge reads the newest version below the one it
+writes, keeps per symbol the row with the higher ``seq`` and writes the next
+version.  Because a row is replaced only by a higher ``seq``, merging the
+same input twice changes nothing and parts merged in any order give the same
+table.  A retried merge writes the same version again, in a new attempt
+folder, with the same rows; nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -14,30 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivalcep.operators.windows import latest_per_key
-from arrivalcep.session import path_exists
+from arrivalcep.session import committed, new_attempt
 
 TABLE_SCHEMA = "symbol string, seq bigint, price double"
+LEVEL = "version"
 
 
-def read_versions(spark: SparkSession, table: str) -> DataFrame:
-    schema = TABLE_SCHEMA + ", version bigint"
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table)
+def versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """Committed versions of the table: ``(version, folder)``, oldest first."""
+    return committed(spark, table, LEVEL)
 
 
 def current(spark: SparkSession, table: str, below: int | None = None) -> DataFrame:
-    """The newest complete snapshot (optionally the newest below version ``below``)."""
-    versions = read_versions(spark, table)
-    if below is not None:
-        versions = versions.where(F.col("version") < below)
-    newest = versions.select(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).select("symbol", "seq", "price")
+    """The newest committed snapshot (optionally the newest below version ``below``)."""
+    found = [(v, f) for v, f in versions(spark, table) if below is None or v < below]
+    if not found:
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    return spark.read.schema(TABLE_SCHEMA).parquet(found[-1][1])
 
 
 def next_version(spark: SparkSession, table: str) -> int:
-    top = read_versions(spark, table).agg(F.max("version")).first()[0]
-    return 0 if top is None else int(top) + 1
+    found = versions(spark, table)
+    return found[-1][0] + 1 if found else 0
 
 
 def merge_latest(spark: SparkSession, table: str, prices: DataFrame, version: int | None = None) -> int:
@@ -46,11 +46,5 @@ def merge_latest(spark: SparkSession, table: str, prices: DataFrame, version: in
         version = next_version(spark, table)
     incoming = latest_per_key(prices.select("seq", "symbol", "price"))
     merged = latest_per_key(current(spark, table, below=version).unionByName(incoming))
-    (
-        merged.select("symbol", "seq", "price", F.lit(version).cast("long").alias("version"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
-        .parquet(table)
-    )
+    merged.select("symbol", "seq", "price").write.parquet(new_attempt(table, LEVEL, version))
     return version

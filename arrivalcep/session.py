@@ -90,3 +90,53 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join(PACKAGE_FOLDER, os.path.relpath(full, root)))
     sc.addPyFile(target)
     setattr(sc, marker, True)
+
+
+def run_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A fresh folder for one run of a job: runs never replace each other's output."""
+    import uuid
+
+    return f"{job_dir(spark, job, source)}/run={uuid.uuid4().hex}"
+
+
+def new_attempt(root: str, level: str, number: int) -> str:
+    """Folder for one write attempt of item ``number`` (a micro-batch or a table version).
+
+    Every attempt gets its own folder, so a retry never deletes earlier files;
+    readers take one committed attempt per item (see ``committed``).
+    """
+    import uuid
+
+    return f"{root}/{level}={number}/attempt={uuid.uuid4().hex}"
+
+
+def committed(spark: SparkSession, root: str, level: str) -> list[tuple[int, str]]:
+    """``(number, folder)`` of one committed attempt (it has ``_SUCCESS``) per item under ``root``."""
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    jvm = spark.sparkContext._jvm
+    found = []
+    for item in fs.listStatus(p):
+        name = item.getPath().getName()
+        if not item.isDirectory() or not name.startswith(f"{level}="):
+            continue
+        attempts = sorted(
+            (a.getPath().toString() for a in fs.listStatus(item.getPath()) if a.isDirectory()
+             and a.getPath().getName().startswith("attempt=")),
+        )
+        for attempt in attempts:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{attempt}/_SUCCESS")):
+                found.append((int(name.split("=", 1)[1]), attempt))
+                break
+    return sorted(found)
+
+
+def read_committed(spark: SparkSession, root: str, level: str, schema: str, fmt: str = "parquet"):
+    """Read one committed attempt per item under ``root``; ``schema`` lists the data columns."""
+    folders = [f for _, f in committed(spark, root, level)]
+    full = f"{schema}, {level} bigint, attempt string"
+    if not folders:
+        return spark.createDataFrame([], full).drop("attempt")
+    reader = spark.read.schema(full).option("basePath", root).format(fmt)
+    return reader.load(folders).drop("attempt")

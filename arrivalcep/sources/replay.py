@@ -22,6 +22,7 @@ restarted stream sees no new files and resumes from its checkpoint.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def build_landing(
     order: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> str:
-    """Write ``events`` to a landing folder in ``order``; returns its path.
+    """Write ``events`` to a landing folder in ``order``; returns the folder to stream.
 
     With ``order=FILE_POSITION`` (see ``with_file_position``) every stored row
     is kept in file order.  Any other ``order`` column collapses rows equal in
@@ -75,8 +76,11 @@ def build_landing(
     """
     if rows_per_batch < 1:
         raise ValueError("rows_per_batch must be at least 1")
-    if path_exists(spark, f"{path}/{READY_MARKER}"):
-        return path
+    marker = f"{path}/{READY_MARKER}"
+    if path_exists(spark, marker):
+        return spark.read.schema("build string, files long").json(marker).first()["build"]
+    # Each build gets its own folder; one left incomplete by an earlier run stays untouched.
+    build = f"{path}/build={uuid.uuid4().hex}"
     columns = [c for c in events.columns if c != FILE_POSITION]
     if order == FILE_POSITION:
         position = events.select(*columns, F.col(FILE_POSITION).alias("_p0"))
@@ -84,16 +88,16 @@ def build_landing(
         numbered = keyed_position(events, [], order, rows_per_bucket=rows_per_bucket)
         position = numbered.select(*columns, (F.col("rn") - 1).alias("_p0"))
     sliced = position.select(*columns, (F.col("_p0") / F.lit(rows_per_batch)).cast("long").alias(SLICE))
-    sliced.repartition(SLICE).write.mode("overwrite").partitionBy(SLICE).parquet(path)
+    sliced.repartition(SLICE).write.partitionBy(SLICE).parquet(build)
 
     # Rising modification times in slice order: the stream reads oldest first.
-    files = data_files(spark, path)
+    files = data_files(spark, build)
     base = int(time.time() * 1000) - 1000 * (len(files) + 1)
     for f in files:
         part = int(f.split(f"/{SLICE}=")[1].split("/")[0])
         set_modification_time(spark, f, base + 1000 * part)
-    spark.createDataFrame([(len(files),)], "files long").write.mode("overwrite").json(f"{path}/{READY_MARKER}")
-    return path
+    spark.createDataFrame([(build, len(files))], "build string, files long").coalesce(1).write.json(marker)
+    return build
 
 
 def read_landing(spark: SparkSession, path: str, schema: str) -> DataFrame:

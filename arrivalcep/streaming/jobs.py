@@ -4,10 +4,11 @@ Each job replays the stored table through a landing folder (see
 ``arrivalcep.sources.replay``), runs its rule on the stream until all
 available input is processed (``availableNow``) and returns what its sink
 holds.  Sinks are append-only and checkpointed: the file sink commits each
-micro-batch exactly once, and ``foreachBatch`` sinks write to a folder named
-by the batch id, so a retried batch overwrites itself instead of adding
-rows.  Running a job again on the same input resumes from its checkpoint and
-leaves the output unchanged.
+micro-batch exactly once, and ``foreachBatch`` sinks write each attempt of a
+batch to its own folder under the batch id, and readers take one committed
+attempt per batch, so a retried batch adds nothing and deletes nothing.
+Running a job again on the same input resumes from its checkpoint and leaves
+the output unchanged.
 
 The job and checkpoint folders live under the session's shared checkpoint
 folder, one per job and input.
@@ -24,7 +25,7 @@ from arrivalcep.functions.columns import order_line
 from arrivalcep.operators import routing, windows
 from arrivalcep.operators.patterns import sequence_matches
 from arrivalcep.plans import latest_table, trading
-from arrivalcep.session import job_dir
+from arrivalcep.session import job_dir, new_attempt, read_committed
 from arrivalcep.sources import bus as bus_src
 from arrivalcep.sources.replay import FILE_POSITION, build_landing, read_landing, with_file_position
 from arrivalcep.sources.tables import read_table
@@ -144,10 +145,10 @@ def stream_replay(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS
     out = f"{base}/out"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.write.parquet(new_attempt(out, "batch", batch_id))
 
     _batch_sink(read_landing(spark, landing, TICK_SCHEMA), f"{base}/checkpoint", write)
-    return spark.read.schema(f"{TICK_SCHEMA}, batch bigint").parquet(out).select("batch", "seq", "symbol", "price")
+    return read_committed(spark, out, "batch", TICK_SCHEMA).select("batch", "seq", "symbol", "price")
 
 
 def stream_order_messages(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
@@ -158,13 +159,12 @@ def stream_order_messages(spark: SparkSession, data_dir: str, rows_per_batch: in
     lines = trading.trend_buys(hist).select("seq", order_line("amount", "symbol", "price").alias("line"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/rows/batch={batch_id}")
-        spark.read.parquet(f"{base}/rows/batch={batch_id}").select("line").write.mode("overwrite").text(
-            f"{base}/text/batch={batch_id}"
-        )
+        rows = new_attempt(f"{base}/rows", "batch", batch_id)
+        batch.write.parquet(rows)
+        spark.read.parquet(rows).select("line").write.text(new_attempt(f"{base}/text", "batch", batch_id))
 
     _batch_sink(lines, f"{base}/checkpoint", write)
-    return spark.read.schema("seq bigint, line string, batch bigint").parquet(f"{base}/rows").select("seq", "line")
+    return read_committed(spark, f"{base}/rows", "batch", "seq bigint, line string").select("seq", "line")
 
 
 def stream_latest_per_key(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
@@ -216,20 +216,20 @@ def stream_multi_type_split(spark: SparkSession, data_dir: str, rows_per_batch:
         batch.persist()
         try:
             for name, table in bus_src.split_by_type(batch.where(F.col("accepted"))).items():
-                table.write.mode("overwrite").parquet(f"{base}/types/{name}/batch={batch_id}")
-            batch.where(~F.col("accepted")).select("seq", "event_type").write.mode("overwrite").parquet(
-                f"{base}/rejected/batch={batch_id}"
+                table.write.parquet(new_attempt(f"{base}/types/{name}", "batch", batch_id))
+            batch.where(~F.col("accepted")).select("seq", "event_type").write.parquet(
+                new_attempt(f"{base}/rejected", "batch", batch_id)
             )
-            batch.select("seq", "event_type", "accepted").write.mode("overwrite").parquet(
-                f"{base}/result/batch={batch_id}"
+            batch.select("seq", "event_type", "accepted").write.parquet(
+                new_attempt(f"{base}/result", "batch", batch_id)
             )
         finally:
             batch.unpersist()
 
     _batch_sink(tagged, f"{base}/checkpoint", write)
-    return spark.read.schema("seq bigint, event_type string, accepted boolean, batch bigint").parquet(
-        f"{base}/result"
-    ).select("seq", "event_type", "accepted")
+    return read_committed(spark, f"{base}/result", "batch", "seq bigint, event_type string, accepted boolean").select(
+        "seq", "event_type", "accepted"
+    )
 
 
 def stream_bus_deliveries(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
@@ -275,11 +275,11 @@ def stream_topic_sink_files(spark: SparkSession, data_dir: str, rows_per_batch:
     outputs = trading.module_outputs(hist)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("topic").parquet(f"{base}/topics/batch={batch_id}")
+        batch.write.partitionBy("topic").parquet(new_attempt(f"{base}/topics", "batch", batch_id))
 
     deliver_each_batch(outputs, f"{base}/checkpoint", write)
-    written = spark.read.schema("seq bigint, symbol string, price double, amount bigint, batch bigint, topic string").parquet(
-        f"{base}/topics"
+    written = read_committed(
+        spark, f"{base}/topics", "batch", "seq bigint, symbol string, price double, amount bigint, topic string"
     )
     return written.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))
 
