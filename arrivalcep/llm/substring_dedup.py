@@ -34,10 +34,10 @@ from arrivalcep.llm.shingles import mix, powers
 from arrivalcep.session import ship_package
 
 #: Bytes by which sampled places are told apart.
-KEY_BYTES = 30
+KEY_BYTES = 45
 #: Places looked at in one step; it bounds memory, not the length of a text.
 SLAB = 1 << 20
-SAMPLE = "key long, run long, id long, start long, count int, at int"
+SAMPLE = "key long, run long, id long, start long, count int"
 
 
 @cache
@@ -82,7 +82,7 @@ def sampled_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[
         first, count = first[inside[first]], count[inside[first]]
         yield {
             "key": key[chosen[first]], "run": strings.hashes(first, count + (length - 1)), "text": text[first],
-            "start": first + low - bounds[text[first]], "count": count, "at": chosen[first] - first,
+            "start": first + low - bounds[text[first]], "count": count,
         }
 
 
@@ -109,7 +109,7 @@ def _sample(length: int):
             again = ~_first_of(x["key"], x["run"])
             yield batch(
                 key=pa.array(x["key"].view(np.int64), mask=again), run=x["run"].view(np.int64), id=x["id"], start=x["start"],
-                count=x["count"].astype(np.int32), at=x["at"].astype(np.int32),
+                count=x["count"].astype(np.int32),
             )
 
     return step
@@ -121,7 +121,7 @@ def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     The last run of a batch waits for the next batch, which may bring another
     run of its key.
     """
-    names = ("key", "run", "id", "start", "count", "at")
+    names = ("key", "run", "id", "start", "count")
     held, held_open = None, False
     for b in batches:
         if not len(b):
