@@ -118,11 +118,11 @@ def next_ids(ids: DataFrame) -> DataFrame:
     """
     ranged = ids.repartitionByRange(F.desc("id")).withColumn("range", F.spark_partition_id()).checkpoint()
     heads = ranged.groupBy("range").agg(F.max("id").alias("head"))
-    behind = heads.select("range", F.lead("head").over(Window.orderBy("range")).alias("next_head"))
-    largest = F.broadcast(heads.agg(F.max("head").alias("largest")))
+    ranges = Window.orderBy("range")
+    behind = heads.select("range", F.coalesce(F.lead("head").over(ranges), F.first("head").over(ranges)).alias("next_head"))
     within = F.lead("id").over(Window.partitionBy("range").orderBy(F.desc("id")))
-    out = ranged.withColumn("within", within).join(F.broadcast(behind), "range").join(largest, F.lit(True))
-    return out.withColumn("next_id", F.coalesce("within", "next_head", "largest")).select(*ids.columns, "next_id")
+    out = ranged.withColumn("within", within).join(behind, "range").withColumn("next_id", F.coalesce("within", "next_head"))
+    return out.select(*ids.columns, "next_id").checkpoint()
 
 
 def with_swapped_halves(texts: DataFrame, following: DataFrame) -> DataFrame:
