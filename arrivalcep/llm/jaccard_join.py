@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,23 +36,28 @@ from arrivalcep.llm.shingles import mix, shingle_sets
 
 #: Sets below this size share single hashes instead of slices.
 SMALL = 48
+#: Slices beyond the computed number; they make up for uneven filling in small sets.
+SPARE_SLICES = 8
 #: Hashes that one block of a tile holds at most, on average.
 BLOCK_HASHES = 2_000_000
 
 
-def slices_per_hash(percent: int) -> float:
-    """How many slices a set needs for each hash, so that similar sets agree on one.
+@cache
+def slicing(percent: int) -> tuple[float, int]:
+    """How many slices a set needs for each hash, and how many hashes a slice needs to count.
 
-    Sets of size n at this similarity differ in 2(1-t)/(1+t) n hashes at most.
-    n hashes fill p(1-exp(-n/p)) of p slices, which has to be more than that.
+    Sets of size n at this similarity differ in 2(1-t)/(1+t) n hashes at most,
+    so that many slices at most differ.  More slices than that have to count, at
+    both ends of a band.  The more hashes a slice needs, the fewer texts agree
+    on one just because they share a common phrase.
     """
-    t = percent / 100
-    differ = 1.02 * 2 * (1 - t) / (1 + t)
-    low, high = 1e-3, 50.0
-    for _ in range(60):
-        load = (low + high) / 2
-        low, high = (load, high) if (1 - math.exp(-load)) / load > differ else (low, load)
-    return 1 / low
+    differ = 1.03 * 2 * (100 - percent) / (100 + percent)
+    for least in (3, 2, 1):
+        for load in np.arange(12, 0.2, -0.05):
+            counting = [1 - math.exp(-x) * sum(x**k / math.factorial(k) for k in range(least)) for x in (load, load / 2)]
+            if counting[0] / load > differ and counting[1] / (load / 2) > differ:
+                return 1 / float(load), least
+    raise ValueError(f"{percent} % is too little for a similarity join")
 
 
 def band_of(size: int) -> int:
@@ -59,20 +65,20 @@ def band_of(size: int) -> int:
     return (size // SMALL).bit_length()
 
 
-def slice_keys(hashes: np.ndarray, percent: int, density: float) -> np.ndarray:
+def slice_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     """A key for each slice of a sorted set, in its band and in the next one if partners can be there."""
-    size = len(hashes)
-    own, out = band_of(size), []
+    size, (density, least) = len(hashes), slicing(percent)
+    own, out = band_of(size), [np.zeros(0, np.uint64)]
     for band in range(own, band_of(size * 100 // percent) + 1) if size else ():
         if band == 0:  # similar small sets share one of their first few hashes
             out.append(mix(hashes[: size - -(-percent * size // 100) + 1] + np.uint64(1)))
             continue
-        slices = math.ceil(SMALL * 2**band * density) + 5
+        slices = math.ceil(SMALL * 2**band * density) + SPARE_SLICES
         part = ((hashes >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        content = np.add.reduceat(mix(hashes), first)
-        out.append(mix(content + mix(part[first] + np.uint64(band << 32))))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+        content = mix(np.add.reduceat(mix(hashes), first) + mix(part[first] + np.uint64(band << 32)))
+        out.append(content[np.diff(np.append(first, size)) >= (min(least, 2) if band == 1 else least)])
+    return np.concatenate(out)
 
 
 def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -138,11 +144,9 @@ def _set_names(size: int):
 
 def _shared_slices(size: int, percent: int):
     """A row for each slice and the smallest id of the batch that has it; links to that id for the others."""
-    density = slices_per_hash(percent)
-
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            keys = [slice_keys(s, percent, density) for s in shingle_sets(b["text"], size)]
+            keys = [slice_keys(s, percent) for s in shingle_sets(b["text"], size)]
             key = np.concatenate(keys)
             id_ = np.repeat(b["id"].to_numpy(), [len(k) for k in keys])
             order = np.lexsort((id_, key))
