@@ -16,14 +16,14 @@ Shared definitions:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivalcep.functions.columns import array_left_sum, gt, order_line, java_double_text
 from arrivalcep.operators import joins, patterns, routing, windows
 from arrivalcep.operators import positions
 from arrivalcep.plans import latest_table, strategies as strategy_plans, trading
-from arrivalcep.session import job_dir, run_dir
+from arrivalcep.session import job_dir, new_attempt, run_dir
 from arrivalcep.sources import bus as bus_src
 from arrivalcep.sources.tables import read_table
 from arrivalcep.sources.typed import price_rows, split_valid_prices, validate_prices
@@ -71,7 +71,8 @@ def typed_tick_source(spark: SparkSession, data_dir: str) -> DataFrame:
     outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
     events = validate_prices(_ticks(spark, data_dir))
     events.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(out)
-    return spark.read.schema("seq bigint, symbol string, price double").parquet(f"{out}/outcome=accepted")
+    stored = spark.read.schema("seq bigint, symbol string, price double, outcome string").parquet(out)
+    return stored.where("outcome = 'accepted'").drop("outcome")
 
 
 def tick_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,13 +125,19 @@ def tick_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _microseconds(interval: Column) -> Column:
+    # timestampdiff would count in the session's time zone, with its clock changes.
+    parts = (("DAY", 86_400_000_000), ("HOUR", 3_600_000_000), ("MINUTE", 60_000_000), ("SECOND", 1_000_000))
+    return sum((F.extract(F.lit(name), interval) * micros for name, micros in parts), F.lit(0)).cast("long")
+
+
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks sent earlier than a tick of the same symbol that arrived before them."""
     ticks = _ticks(spark, data_dir).where(F.col("symbol").isNotNull() & F.col("sent_at").isNotNull())
     ranked = positions.prior_max(ticks.select("seq", "symbol", "sent_at"), ["symbol"], "sent_at")
     late = ranked.where(F.col("sent_at") < F.col("prior_sent_at"))
     return late.select(
-        "seq", "symbol", "sent_at", F.expr("timestampdiff(MICROSECOND, sent_at, prior_sent_at)").alias("behind_us")
+        "seq", "symbol", "sent_at", _microseconds(F.col("prior_sent_at") - F.col("sent_at")).alias("behind_us")
     )
 
 
@@ -312,8 +319,12 @@ def feed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_sink_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each published topic to its own output; report rows per topic."""
-    out = f"{run_dir(spark, 'topic_sink_files', data_dir)}/topics"
+    """Write each published topic to its own output; report rows per topic.
+
+    Each run is a version of the output; readers take the newest committed one.
+    """
+    table = f"{job_dir(spark, 'topic_sink_files', data_dir)}/topics"
+    out = new_attempt(table, latest_table.LEVEL, latest_table.next_version(spark, table))
     routing.write_partitioned(trading.module_outputs(_history(spark, data_dir)), out, "topic")
     written = spark.read.schema("seq bigint, symbol string, price double, amount bigint, topic string").parquet(out)
     return written.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))

@@ -66,6 +66,11 @@ def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     fs.setTimes(p, int(millis), -1)
 
 
+def modification_time(spark: SparkSession, path: str) -> int:
+    p, fs = _fs(spark, path)
+    return int(fs.getFileStatus(p).getModificationTime())
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (pandas UDFs, state steps).
 

@@ -4,11 +4,10 @@ A landing folder is written once per input: rows are numbered globally in
 the replay order, cut into consecutive slices of ``rows_per_batch`` rows and
 written as one file per slice (``part=<slice>``).  Two orders are offered:
 
-* the stored file order, which keeps redeliveries where they arrived.  Rows
-  are numbered without moving them: each scan partition counts its rows, a
-  running sum over those counts (one row per scan partition) gives offsets,
-  and each row's position is its partition's offset plus its index in the
-  partition;
+* the stored file order, which keeps redeliveries where they arrived: by file
+  path, then by row within the file, however Spark deals files into scan
+  partitions.  Rows are numbered without moving them: a running sum over the
+  files' row counts gives each file's offset;
 * an order column such as arrival ``seq``, numbered with ``keyed_position``
   and no key, which spreads the work over many tasks.
 
@@ -28,36 +27,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrivalcep.operators.positions import DEFAULT_ROWS_PER_BUCKET, keyed_position
-from arrivalcep.session import data_files, path_exists, set_modification_time
+from arrivalcep.session import data_files, modification_time, path_exists, set_modification_time
 
 READY_MARKER = "_ready"
 SLICE = "part"
 FILE_POSITION = "_file_pos"
 
 
-#: Scan partitions whose offsets may be broadcast (one small row each).
-MAX_SCAN_PARTITIONS = 2_000_000
-
-
 def with_file_position(df: DataFrame) -> DataFrame:
-    """Tag rows with their 0-based position in the stored files (file order).
+    """Tag rows of a table read from files with their 0-based position in file order.
 
-    Only the per-partition counts move: one row per scan partition.
+    Only the files' row counts move, one row per file.
     """
-    parts = df.rdd.getNumPartitions()
-    if parts > MAX_SCAN_PARTITIONS:
-        raise ValueError(f"{parts} scan partitions; raise spark.sql.files.maxPartitionBytes")
-    tagged = df.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-    index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    positioned = tagged.join(F.broadcast(offsets), on="_pid", how="inner")
-    return positioned.select(*df.columns, (F.col("_offset") + index).alias(FILE_POSITION))
+    tagged = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    counts = df.select(F.col("_metadata.file_path").alias("_file")).groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_file", F.coalesce(before, F.lit(0)).alias("_offset"))
+    positioned = tagged.join(offsets, on="_file", how="inner")
+    return positioned.select(*df.columns, (F.col("_offset") + F.col("_row")).alias(FILE_POSITION))
 
 
 def build_landing(
@@ -96,6 +83,8 @@ def build_landing(
     for f in files:
         part = int(f.split(f"/{SLICE}=")[1].split("/")[0])
         set_modification_time(spark, f, base + 1000 * part)
+        if modification_time(spark, f) != base + 1000 * part:
+            raise RuntimeError(f"{build} keeps no modification times, which carry the replay's order")
     spark.createDataFrame([(build, len(files))], "build string, files long").coalesce(1).write.json(marker)
     return build
 

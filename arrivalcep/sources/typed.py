@@ -71,7 +71,8 @@ def split_valid_prices(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rejected rows carry ``reason``: ``null_symbol`` when the symbol is missing,
     else ``null_price``.
     """
-    validated = validate_prices(ticks)
-    accepted = validated.where(F.col("reason").isNull()).drop("reason")
-    rejected = validated.where(F.col("reason").isNotNull())
+    # Copies of an event are alike, so each side is filtered before its copies are removed.
+    missing = F.col("symbol").isNull() | F.col("price").isNull()
+    accepted = validate_prices(ticks.where(~missing)).drop("reason")
+    rejected = validate_prices(ticks.where(missing))
     return accepted, rejected

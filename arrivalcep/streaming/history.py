@@ -141,42 +141,6 @@ def history_stream(
     return stepped.select(*cols)
 
 
-def first_seen_stream(events: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
-    """Pass each event once: drop copies and rows at or below the key's highest ``order`` so far.
-
-    Valid when first deliveries arrive in ascending ``order``; the state per
-    key is a single number.  Other columns cross the Python boundary packed
-    as JSON text, so NaN and null stay distinct.
-    """
-    keys = list(keys)
-    columns = events.columns
-    payload = [c for c in columns if c not in keys and c != order]
-    payload_schema = events.select(*payload).schema
-    packed = events.select(*keys, order, F.to_json(F.struct(*payload)).alias("_payload"))
-
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [p for p in frames if len(p)]
-        if not parts:
-            return
-        batch = pd.concat(parts, ignore_index=True).sort_values(order, kind="stable")
-        batch = batch.drop_duplicates(subset=[order], keep="first")
-        if state.exists:
-            batch = batch[batch[order] > state.get[0]]
-        if len(batch):
-            state.update((int(batch[order].iloc[-1]),))
-            yield batch
-
-    stepped = packed.groupBy(*keys).applyInPandasWithState(
-        step,
-        outputStructType=packed.schema,
-        stateStructType="last_order long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    unpacked = stepped.select(*keys, order, F.from_json("_payload", payload_schema).alias("_p"))
-    return unpacked.select(*[F.col(f"_p.{c}").alias(c) if c in payload else F.col(c) for c in columns])
-
-
 def trigger_join_stream(
     triggers: DataFrame,
     sides: dict[str, DataFrame],

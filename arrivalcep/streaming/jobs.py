@@ -25,11 +25,11 @@ from arrivalcep.functions.columns import order_line
 from arrivalcep.operators import routing, windows
 from arrivalcep.operators.patterns import sequence_matches
 from arrivalcep.plans import latest_table, trading
-from arrivalcep.session import job_dir, new_attempt, read_committed
+from arrivalcep.session import job_dir, new_attempt, path_exists, read_committed
 from arrivalcep.sources import bus as bus_src
 from arrivalcep.sources.replay import FILE_POSITION, build_landing, read_landing, with_file_position
 from arrivalcep.sources.tables import read_table
-from arrivalcep.streaming.history import first_seen_stream, history_stream, trigger_join_stream
+from arrivalcep.streaming.history import history_stream, trigger_join_stream
 
 #: Rows per micro-batch when replaying stored tables.
 ROWS_PER_BATCH = 100_000
@@ -63,8 +63,14 @@ def _batch_sink(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int]
 
 
 def _base(spark: SparkSession, job: str, data_dir: str, rows_per_batch: int) -> str:
-    """Job folder per input and micro-batch size: a different cut is a different replay."""
-    return job_dir(spark, job, f"{data_dir}?rows_per_batch={rows_per_batch}")
+    """Job folder per input and micro-batch size: a different cut is a different replay.
+
+    The tables' files count as part of the input, so a table that has grown is
+    replayed anew, with all its rows.
+    """
+    stored = [name for name in ("ticks", "bus_events") if path_exists(spark, f"{data_dir.rstrip('/')}/{name}.parquet")]
+    files = sorted(f for name in stored for f in read_table(spark, data_dir, name).inputFiles())
+    return job_dir(spark, job, f"{data_dir}?rows_per_batch={rows_per_batch}&files={'|'.join(files)}")
 
 
 def tick_stream(spark: SparkSession, data_dir: str, job: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
@@ -205,12 +211,10 @@ def stream_multi_type_split(spark: SparkSession, data_dir: str, rows_per_batch:
     """
     job = "stream_multi_type_split"
     base = _base(spark, job, data_dir, rows_per_batch)
-    bus = with_file_position(read_table(spark, data_dir, "bus_events")).select(
-        "seq", "event_type", "symbol", "price", "amount", FILE_POSITION
-    )
-    landing = build_landing(spark, bus, f"{base}/landing", rows_per_batch, FILE_POSITION)
-    events = first_seen_stream(read_landing(spark, landing, BUS_SCHEMA), ["event_type", "symbol"])
-    tagged = events.withColumn("accepted", bus_src.is_declared())
+    bus = read_table(spark, data_dir, "bus_events").select("seq", "event_type", "symbol", "price", "amount")
+    # In arrival order copies of one event collapse, so each event comes once and needs no state.
+    landing = build_landing(spark, bus, f"{base}/landing", rows_per_batch, "seq")
+    tagged = read_landing(spark, landing, BUS_SCHEMA).withColumn("accepted", bus_src.is_declared())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -100,7 +100,8 @@ def test_stream_trigger_join_with_ties_matches_batch(spark, tmp_path, inclusive)
         key = rng.choice(["a", "b", "c"])
         roles = rng.choice([["t"], ["s"], ["s"], ["s", "t"]])
         rows += [(key, seq, role, float(rng.randint(1, 9))) for role in roles]
-    feed = spark.createDataFrame(rows, "k string, seq bigint, role string, v double").coalesce(1)
+    spark.createDataFrame(rows, "k string, seq bigint, role string, v double").coalesce(1).write.parquet(str(tmp_path / "feed"))
+    feed = spark.read.parquet(str(tmp_path / "feed"))
     landing = build_landing(spark, with_file_position(feed), str(tmp_path / "landing"), 7, FILE_POSITION)
     stream = read_landing(spark, landing, "k string, seq bigint, role string, v double")
     joined = trigger_join_stream(
@@ -123,3 +124,26 @@ def test_stream_trigger_join_with_ties_matches_batch(spark, tmp_path, inclusive)
         inclusive=inclusive,
     )
     assert got == rows_of(batch)
+
+
+def test_file_order_jobs_keep_all_rows_of_unequal_files_and_of_added_ones(spark, data_root, tmp_path):
+    import pyarrow.parquet as pq
+
+    from arrivalcep.plans import jobs
+
+    ticks = pq.read_table(f"{data_root}/sf0.001/ticks.parquet")
+    (tmp_path / "ticks.parquet").mkdir()
+    spark.read.parquet(f"{data_root}/sf0.001/bus_events.parquet").write.parquet(str(tmp_path / "bus_events.parquet"))
+    cuts = [0, 400, 3900, 5000, ticks.num_rows]  # the largest files are neither first nor last
+    for k in range(4):
+        pq.write_table(ticks.slice(cuts[k], cuts[k + 1] - cuts[k]), tmp_path / "ticks.parquet" / f"part-{k}.parquet")
+        if k > 1:
+            got = rows_of(stream_jobs.stream_delayed(spark, str(tmp_path), rows_per_batch=1000))
+            assert got == rows_of(jobs.delayed_stream(spark, str(tmp_path)))
+
+
+def test_type_split_is_the_same_at_any_batch_size(spark, data_root):
+    small = f"{data_root}/sf0.001"
+    whole = rows_of(stream_jobs.stream_multi_type_split(spark, small))
+    assert len(whole) == spark.read.parquet(f"{small}/bus_events.parquet").select("seq").distinct().count()
+    assert rows_of(stream_jobs.stream_multi_type_split(spark, small, rows_per_batch=150)) == whole

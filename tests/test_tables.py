@@ -39,3 +39,30 @@ def test_file_position_follows_stored_order_across_scan_partitions(spark, data_r
     stored = pd.read_parquet(path, columns=["seq"])
     assert list(got[FILE_POSITION]) == list(range(len(stored)))
     assert list(got["seq"]) == list(stored["seq"])
+
+
+def test_late_ticks_do_not_depend_on_the_time_zone(spark, tmp_path):
+    from datetime import datetime
+
+    from arrivalcep.plans import jobs
+
+    # Made-up ticks on both sides of a clock change in New York.
+    rows = [(1, "A", 1.0, datetime(2026, 3, 8, 3, 1)), (2, "A", 1.0, datetime(2026, 3, 8, 1, 59))]
+    spark.createDataFrame(rows, "seq bigint, symbol string, price double, sent_at timestamp_ntz").write.parquet(str(tmp_path / "ticks.parquet"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for each in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", each)
+            assert [r.behind_us for r in jobs.late_ticks(spark, str(tmp_path)).collect()] == [62 * 60 * 1_000_000]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_typed_source_without_accepted_ticks_and_topic_sink_reruns(spark, data_root, tmp_path):
+    from arrivalcep.plans import jobs
+
+    none = "seq bigint, symbol string, price double"
+    spark.createDataFrame([(1, None, 1.0)], none).write.parquet(str(tmp_path / "ticks.parquet"))
+    assert jobs.typed_tick_source(spark, str(tmp_path)).count() == 0
+    first = rows_of(jobs.topic_sink_files(spark, f"{data_root}/sf0.001"))
+    assert rows_of(jobs.topic_sink_files(spark, f"{data_root}/sf0.001")) == first
