@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrivalcep.llm.documents import fresh_name, texts_of, utf8_of
+from arrivalcep.llm.documents import fresh_name, in_parts, texts_of, utf8_of
 from arrivalcep.llm.shingles import shingle_hashes, shingle_sets, word_hashes
 from arrivalcep.session import ship_package
 
@@ -95,8 +95,10 @@ def _matcher(index, shingle_words: int):
 
     @F.arrow_udf("array<struct<item_id: long, n_shingles: int, n_shared: int>>")
     def contained(texts: pa.Array) -> pa.Array:
-        found = index.value.search(*shingle_hashes(*word_hashes(*utf8_of(texts)), shingle_words))
-        rows = [[dict(zip(item.names, m, strict=True)) for m in found.get(t, ())] for t in range(len(texts))]
+        rows = []
+        for part in in_parts(texts):
+            found = index.value.search(*shingle_hashes(*word_hashes(*utf8_of(part)), shingle_words))
+            rows += [[dict(zip(item.names, m, strict=True)) for m in found.get(t, ())] for t in range(len(part))]
         return pa.array(rows, pa.list_(item))
 
     return contained

@@ -68,6 +68,15 @@ def utf8_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def in_parts(column: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
+    """A text column in stretches of about ``size`` bytes, so that work on them needs little memory."""
+    bounds, at = utf8_of(column)[1], 0
+    while at < len(column):
+        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
+        yield column.slice(at, end - at)
+        at = end
+
+
 def batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in columns.items()})
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrivalcep.llm.documents import batch, map_batches, texts_of, utf8_of
+from arrivalcep.llm.documents import batch, in_parts, map_batches, texts_of, utf8_of
 from arrivalcep.llm.shingles import word_hashes
 from arrivalcep.session import ship_package
 
@@ -63,13 +63,18 @@ def _worst(total: np.ndarray, at: np.ndarray, step: int) -> np.ndarray:
 
 def statistics(texts: pa.Array) -> np.ndarray:
     """A row of transformed statistics for each text; columns are ``NAMES``."""
-    if not len(texts):
-        return np.zeros((0, len(NAMES)))
+    return np.concatenate([np.zeros((0, len(NAMES))), *map(_statistics, in_parts(texts))])
+
+
+def _statistics(texts: pa.Array) -> np.ndarray:
     data, at = utf8_of(texts)
     words, word_at = word_hashes(data, at)
     size, count = np.diff(at), np.diff(word_at)
-    sums = [np.concatenate([[0], np.cumsum(kind[data], dtype=np.int64)]) for kind in KINDS]
-    found = [s[at[1:]] - s[at[:-1]] for s in sums]
+    found, worst = [], []
+    for kind in KINDS:
+        total = np.concatenate([[0], np.cumsum(kind[data], dtype=np.int64)])
+        found.append(total[at[1:]] - total[at[:-1]])
+        worst.append(np.sqrt(_worst(total, at, STRETCH_BYTES)))
     share = [n / (size + FEW_BYTES) for n in found]
     again = np.zeros(len(words) + 1, np.int64)
     for back in (1, 2):
@@ -81,8 +86,8 @@ def statistics(texts: pa.Array) -> np.ndarray:
     return np.stack([
         np.log1p(size), np.log1p(size / np.maximum(count, 1)), np.log1p(count / lines), root(share[0]), root(share[1]),
         root(share[2]), root(share[3]), root(share[4]), root((again[word_at[1:]] - again[word_at[:-1]]) / (count + FEW_WORDS)),
-        np.log1p(count) - np.log1p(distinct), root(_worst(sums[1], at, STRETCH_BYTES)), root(_worst(sums[2], at, STRETCH_BYTES)),
-        root(_worst(sums[4], at, STRETCH_BYTES)), root(_worst(again, word_at, STRETCH_WORDS)),
+        np.log1p(count) - np.log1p(distinct), worst[1], worst[2],
+        worst[4], root(_worst(again, word_at, STRETCH_WORDS)),
     ], 1)
 
 

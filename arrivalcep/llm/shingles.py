@@ -13,7 +13,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from arrivalcep.llm.documents import utf8_of
+from arrivalcep.llm.documents import in_parts, utf8_of
 
 BLANKS = b" \t\n\v\f\r"
 BASE = 0x9E3779B97F4A7C15
@@ -122,6 +122,7 @@ def shingle_hashes(words: np.ndarray, at: np.ndarray, size: int) -> tuple[np.nda
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text of a column."""
-    values, at = shingle_hashes(*word_hashes(*utf8_of(column)), size)
-    for a, b in zip(at[:-1], at[1:], strict=True):
-        yield np.unique(values[a:b])
+    for part in in_parts(column):
+        values, at = shingle_hashes(*word_hashes(*utf8_of(part)), size)
+        for a, b in zip(at[:-1], at[1:], strict=True):
+            yield np.unique(values[a:b])
