@@ -40,7 +40,7 @@ WIDE_BLANK = re.compile(r"^ | $| \s|\s ")
 STRETCH = 1 << 16
 NEVER = 1 << 60
 #: Pieces and words whose ids a task remembers at most; it starts anew when they are full.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -131,6 +131,11 @@ class BytePairCodec:
         known[key] = ids
         return ids
 
+    def forget(self) -> None:
+        """Free what was remembered; a worker that lives on may serve other work next."""
+        self.pieces.clear()
+        self.words.clear()
+
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         return ids if ids is not None else self._remember(self.pieces, piece, array("i", self.stream(piece.encode())).tobytes())
@@ -186,6 +191,7 @@ def encoder(spark: SparkSession, tokenizer_file: str):
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(content.value)
         ids = [codec.encode(t.as_py() or "") for t in texts]
+        codec.forget()
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)))
 
