@@ -11,9 +11,10 @@ sorted in buckets, and only where a cover sample leaves something open:
 2. *Ranks of the sample.*  Places are sorted by their bytes, then by the bytes
    of their whole run.  Runs that are equal are settled together, however long
    the copied passage is; a place that occurs once is done.
-3. *Open suffixes.*  What is left are runs that agree at the sampled place and
-   differ around it, as at the ends of a copied passage.  Only their suffixes
-   are sorted, each in the bucket of its sampled place.
+3. *Open runs.*  What is left are runs that agree at the sampled place and
+   differ around it, as at the ends of a copied passage or in a common phrase.
+   They alone are sampled and ranked again by longer keys, which tell most of
+   them apart, and at last by whole strings, each a suffix in its own bucket.
 
 Odd input: null and empty texts have no bytes to remove; matches never cross
 texts; repeated ids count once; an empty table gives an empty result.
@@ -22,7 +23,7 @@ texts; repeated ids count once; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -57,15 +58,17 @@ class Strings:
         return mix((self.total[start + size] - self.total[start]) * self.down[start])
 
 
-def sampled_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[dict[str, np.ndarray]]:
+def sampled_runs(
+    data: np.ndarray, bounds: np.ndarray, length: int, key_bytes: int = KEY_BYTES
+) -> Iterator[dict[str, np.ndarray]]:
     """The sampled places of a batch of texts, with the runs of strings that chose them."""
-    wide = length - KEY_BYTES + 1
+    wide = length - key_bytes + 1
     for low in range(0, len(data) - length + 1, SLAB):
         part = data[low : low + SLAB + length - 1]
         strings = Strings(part)
         begin = np.arange(len(part) - length + 1)
-        places = np.arange(len(part) - KEY_BYTES + 1)
-        key = strings.hashes(places, KEY_BYTES)
+        places = np.arange(len(part) - key_bytes + 1)
+        key = strings.hashes(places, key_bytes)
         room = np.uint64(2 * SLAB - 1)  # lower bits hold the place, so that the leftmost of equal keys wins
         least = (key & ~room) | places.astype(np.uint64)
         span = 1
@@ -93,24 +96,27 @@ def _first_of(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
+def _first_with_key(parts: list[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Sample rows; of runs that are equal within a batch, only the first keeps its key."""
+    if not parts:
+        return
+    x = {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
+    order = np.lexsort((x["start"], x["id"], x["run"], x["key"]))
+    x = {k: v[order] for k, v in x.items()}
+    again = ~_first_of(x["key"], x["run"])
+    yield batch(
+        key=pa.array(x["key"].view(np.int64), mask=again), run=x["run"].view(np.int64), id=x["id"], start=x["start"],
+        count=x["count"].astype(np.int32),
+    )
+
+
 def _sample(length: int):
-    """The sample; of runs that are equal within a batch, only the first keeps its key."""
+    """The sample of whole texts."""
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             ids = b["id"].to_numpy()
-            parts = list(sampled_runs(*utf8_of(b["text"]), length))
-            if not parts:
-                continue
-            x = {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
-            x["id"] = ids[x.pop("text")]
-            order = np.lexsort((x["start"], x["id"], x["run"], x["key"]))
-            x = {k: v[order] for k, v in x.items()}
-            again = ~_first_of(x["key"], x["run"])
-            yield batch(
-                key=pa.array(x["key"].view(np.int64), mask=again), run=x["run"].view(np.int64), id=x["id"], start=x["start"],
-                count=x["count"].astype(np.int32),
-            )
+            yield from _first_with_key([p | {"id": ids[p["text"]]} for p in sampled_runs(*utf8_of(b["text"]), length)])
 
     return step
 
@@ -143,45 +149,35 @@ def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch(**held)
 
 
-def _open_suffixes(length: int):
-    """A row for each suffix of an open run, with a hash of its first ``length`` bytes."""
+def _sample_of_runs(length: int, key_bytes: int):
+    """The sample of open runs by longer keys; ``run`` then also tells the key that the run had."""
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             data, bounds = utf8_of(b["text"])
-            runs = b["runs"].flatten()
-            x = {k: runs.field(k).to_numpy() for k in ("key", "start", "count")}
+            runs, ids = b["runs"].flatten(), b["id"].to_numpy()
+            key, start, count = (runs.field(k).to_numpy() for k in ("key", "start", "count"))
             text = np.repeat(np.arange(len(b)), b["runs"].value_lengths().to_numpy())
-            x["from"] = x["start"] + bounds[text]
-            order = np.argsort(x["from"], kind="stable")
-            x, text = {k: v[order] for k, v in x.items()}, text[order]
-            slab = x["from"] // SLAB
+            size = count.astype(np.int64) + (length - 1)
+            slab = np.cumsum(size) // SLAB
             for one in np.unique(slab):
-                mine = slab == one
-                count = x["count"][mine]
-                step_ = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                begin = np.repeat(x["from"][mine], count) + step_
-                low = int(begin[0])
-                strings = Strings(data[low : int(begin.max()) + length])
-                yield batch(
-                    key=np.repeat(x["key"][mine], count), suffix=strings.hashes(begin - low, length).view(np.int64),
-                    id=b["id"].to_numpy()[np.repeat(text[mine], count)], start=np.repeat(x["start"][mine], count) + step_,
-                )
+                mine = slice(*np.searchsorted(slab, [one, one + 1]))
+                edges = np.append(0, np.cumsum(size[mine]))
+                places = np.arange(edges[-1]) + np.repeat(start[mine] + bounds[text[mine]] - edges[:-1], size[mine])
+                parts = []
+                for p in sampled_runs(data[places], edges, length, key_bytes):
+                    of = p["text"] + mine.start
+                    parts.append(p | {"run": p["run"] ^ key[of].view(np.uint64), "id": ids[text[of]], "start": start[of] + p["start"]})
+                yield from _first_with_key(parts)
 
     return step
 
 
-def _repeated_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From sorted suffixes, all but the first of each group of equal ones."""
-    last = None
-    for b in batches:
-        if not len(b):
-            continue
-        key, suffix = b["key"].to_numpy(), b["suffix"].to_numpy()
-        again = ~_first_of(key, suffix)
-        again[0] = last == (key[0], suffix[0])
-        last = (key[-1], suffix[-1])
-        yield batch(id=b["id"].to_numpy()[again], start=b["start"].to_numpy()[again], count=np.ones(int(again.sum()), np.int32))
+def _ranked(sample: DataFrame) -> DataFrame:
+    """Repeated runs without a key, and open runs with theirs."""
+    # Rows without a key are settled; their ids spread them over the tasks.
+    dealt = sample.repartition(F.coalesce("key", "id")).sortWithinPartitions("key", "run", "id", "start")
+    return map_batches(dealt, _with_settled(_rank), SAMPLE)
 
 
 def remaining_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -192,18 +188,13 @@ def remaining_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     """
     ship_package(docs.sparkSession)
     texts = texts_of(docs, id_col, text_col)
-    order = ("key", "run", "id", "start")
-    sample = map_batches(texts, _sample(length), SAMPLE)
-    # Rows without a key are settled; their ids spread them over the tasks.
-    sample = sample.repartition(F.coalesce("key", "id")).sortWithinPartitions(*order)
-    ranked = map_batches(sample, _with_settled(_rank), SAMPLE).checkpoint()
-
-    open_runs = ranked.where("key is not null").groupBy("id").agg(F.collect_list(F.struct("key", "start", "count")).alias("runs"))
-    suffixes = map_batches(texts.join(open_runs, "id"), _open_suffixes(length), "key long, suffix long, id long, start long")
-    suffixes = suffixes.repartition("key", "suffix").sortWithinPartitions("key", "suffix", "id", "start")
-    repeated = ranked.where("key is null").select("id", "start", "count").unionByName(
-        map_batches(suffixes, _repeated_suffixes, "id long, start long, count int")
-    )
+    sample, repeated = map_batches(texts, _sample(length), SAMPLE), []
+    for longer in ((KEY_BYTES + length) // 2, length):
+        ranked = _ranked(sample).checkpoint()
+        repeated.append(ranked.where("key is null"))
+        open_runs = ranked.where("key is not null").groupBy("id").agg(F.collect_list(F.struct("key", "start", "count")).alias("runs"))
+        sample = map_batches(texts.join(open_runs, "id"), _sample_of_runs(length, longer), SAMPLE)
+    repeated = reduce(DataFrame.unionByName, repeated, _ranked(sample).where("key is null"))
     marks = repeated.groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("marks"))
 
     @F.arrow_udf("struct<kept: binary, spans: array<struct<start: long, end: long>>>")
