@@ -23,7 +23,7 @@ texts; repeated ids count once; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -188,13 +188,13 @@ def remaining_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     """
     ship_package(docs.sparkSession)
     texts = texts_of(docs, id_col, text_col)
-    sample, repeated = map_batches(texts, _sample(length), SAMPLE), []
+    ranked = _ranked(map_batches(texts, _sample(length), SAMPLE)).checkpoint()
+    repeated = ranked.where("key is null")
+    # Both rounds stay in one job with the last join, so that texts are shuffled once for all three.
     for longer in ((KEY_BYTES + length) // 2, length):
-        ranked = _ranked(sample).checkpoint()
-        repeated.append(ranked.where("key is null"))
         open_runs = ranked.where("key is not null").groupBy("id").agg(F.collect_list(F.struct("key", "start", "count")).alias("runs"))
-        sample = map_batches(texts.join(open_runs, "id"), _sample_of_runs(length, longer), SAMPLE)
-    repeated = reduce(DataFrame.unionByName, repeated, _ranked(sample).where("key is null"))
+        ranked = _ranked(map_batches(texts.join(open_runs, "id"), _sample_of_runs(length, longer), SAMPLE))
+        repeated = repeated.unionByName(ranked.where("key is null"))
     marks = repeated.groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("marks"))
 
     @F.arrow_udf("struct<kept: binary, spans: array<struct<start: long, end: long>>>")
