@@ -26,7 +26,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrivalcep.operators.positions import DEFAULT_ROWS_PER_BUCKET, order_buckets
+from arrivalcep.operators.positions import DEFAULT_ROWS_PER_BUCKET, with_order_ranges
 
 _CB = "_cb"
 
@@ -90,7 +90,7 @@ def trigger_join(
     for p in parts[1:]:
         union = union.unionByName(p, allowMissingColumns=False)
 
-    union = union.withColumn(_CB, order_buckets(union, "_o", rows_per_bucket))
+    union = with_order_ranges(union, keys, "_o", rows_per_bucket)
     staged = union.repartition(*[F.col(c) for c in part_cols]).dropDuplicates(part_cols + ["_o", "_tag", "_side"])
 
     running = (

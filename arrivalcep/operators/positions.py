@@ -6,9 +6,10 @@ ascending ``order``.  A plain ``row_number().over(Window.partitionBy(key))``
 puts each key into one task, so a key holding a third of a 100 TB feed would
 be sorted by a single executor.  ``keyed_history`` avoids that:
 
-1. The order axis is cut into contiguous ranges (``_cb``) sized so that a
-   range holds about ``rows_per_bucket`` rows of all keys together.  The span
-   is a scalar subquery over the input, so the plan stays lazy.
+1. The order of a key with more than about ``rows_per_bucket`` rows is cut into
+   ranges (``_cb``) of about that many rows.  Their edges come from a sample of
+   the key's own rows, so neither bursts nor a far-off value make a range
+   large.  All other keys keep a single range.
 2. Rows are hash-partitioned by ``(keys, _cb)``: a hot key spreads over many
    tasks, each holding at most one range of it.  Copies (equal key and order)
    are removed inside that partitioning, without another shuffle.
@@ -24,36 +25,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Target rows (all keys together) per order range.  At this size one range of
-#: even the hottest key sorts comfortably in one task's memory.
+#: Target rows of one key per order range.  At this size a range sorts
+#: comfortably in one task's memory.
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
 
+#: Sampled rows per range: more make ranges more even.
+SAMPLES_PER_BUCKET = 16
+
 _CB = "_cb"
 
 
-def order_buckets(df: DataFrame, order: str, rows_per_bucket: int) -> Column:
-    """Column that maps ``order`` to a contiguous range id.
+def with_order_ranges(df: DataFrame, keys: Sequence[str], order: str, rows_per_bucket: int) -> DataFrame:
+    """``df`` with ``_cb``, the range of the key's ``order`` that a row lies in.
 
-    The range width is ``(max - min + 1) * rows_per_bucket / count`` order units,
-    so each range holds about ``rows_per_bucket`` rows.  The mapping is monotone
-    in ``order``, which is all the numbering needs; exact edges do not matter.
+    Rows are sampled by a hash of ``order``, and each ``SAMPLES_PER_BUCKET``-th
+    sampled value of a key is an edge.  The edges are broadcast: there is one
+    for every ``rows_per_bucket`` rows, a quarter of a million for 10**12 rows.
     """
     if rows_per_bucket < 1:
         raise ValueError("rows_per_bucket must be at least 1")
-    width = df.select(
-        F.try_divide(
-            (F.max(order).cast("double") - F.min(order).cast("double") + F.lit(1.0))
-            * F.lit(float(rows_per_bucket)),
-            F.count(F.lit(1)).cast("double"),
-        )
-    ).scalar()
-    width = F.greatest(F.coalesce(width, F.lit(1.0)), F.lit(1.0))
+    one_in = max(1, rows_per_bucket // SAMPLES_PER_BUCKET)
+    per_edge = rows_per_bucket // one_in
+    sample = df.where(F.pmod(F.xxhash64(order), F.lit(one_in)) == 0).groupBy(*keys).agg(
+        F.array_sort(F.collect_set(order)).alias("_sample")
+    )
+    edges = sample.where(F.size("_sample") > per_edge).select(
+        *keys, F.filter("_sample", lambda _, i: i % per_edge == per_edge - 1).alias("_edges")
+    )
+    # Binary search for the number of edges up to the row's order.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(24))])
+    at = F.aggregate(
+        steps,
+        F.lit(0),
+        lambda low, step: F.when(F.try_element_at("_edges", low + step) <= F.col(order), low + step).otherwise(low),
+    )
     # Non-nullable, so both uses of the shuffled input stay identical and Spark
     # reuses one exchange instead of shuffling the input twice.
-    return F.coalesce(F.floor(F.col(order).cast("double") / width).cast("long"), F.lit(0).cast("long"))
+    cut = F.coalesce(F.when(F.col("_edges").isNotNull(), at), F.lit(0)).cast("long")
+    return df.join(F.broadcast(edges), list(keys), "left").select(*df.columns, cut.alias(_CB))
 
 
 def keyed_history(
@@ -84,7 +96,7 @@ def keyed_history(
     part_cols = keys + [_CB]
     base_cols = df.columns
 
-    staged = df.withColumn(_CB, order_buckets(df, order, rows_per_bucket))
+    staged = with_order_ranges(df, keys, order, rows_per_bucket)
     staged = staged.repartition(*[F.col(c) for c in part_cols])
     staged = staged.dropDuplicates(part_cols + [order])
 
@@ -166,7 +178,7 @@ def prior_max(
     """
     keys = list(keys)
     part_cols = keys + [_CB]
-    staged = df.withColumn(_CB, order_buckets(df, order, rows_per_bucket))
+    staged = with_order_ranges(df, keys, order, rows_per_bucket)
     staged = staged.repartition(*[F.col(c) for c in part_cols]).dropDuplicates(part_cols + [order])
     before = Window.partitionBy(*part_cols).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = staged.withColumn("_in", F.max(value).over(before))
