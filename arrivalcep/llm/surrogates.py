@@ -35,7 +35,7 @@ from arrivalcep.session import ship_package
 #: Kinds in order of precedence where matches overlap, each with a character that its texts hold.
 PATTERNS = (
     ("mail", "@", re.compile(r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+")),
-    ("token", "", re.compile(r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{30,}|sk-[A-Za-z0-9]{20,}|(?=[a-f]*\d)[0-9a-f]{32,})(?![A-Za-z0-9])")),
+    ("token", "", re.compile(r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{30,}|sk-[A-Za-z0-9]{20,}|(?=[A-Fa-f]*\d)[0-9A-Fa-f]{32,})(?![A-Za-z0-9])")),
     ("account", "", re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")),
     ("address", ".", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w.]*\d)")),
     ("card", "", re.compile(r"(?<![\w+-])\d(?:[ -]?\d){12,18}(?!\w)")),
@@ -135,13 +135,14 @@ def surrogate(entity: Entity, secret: bytes, attempt: int = 0) -> str:
     start = {"token": len(re.match(r"AKIA|gh._|sk-|", value)[0]), "account": 2}.get(kind, 0)
     if kind == "phone" and value.startswith("+"):
         start = re.match(r"\+\d{1,3}(?=\D)|\+\d", value).end()
-    hexadecimal = kind == "token" and re.fullmatch(r"[0-9a-f]+", value)
+    hexadecimal = kind == "token" and re.fullmatch(r"[0-9A-Fa-f]+", value)
     out = []
     for k, c in enumerate(value):
         if k < start or k >= keep or not c.isalnum():
             out.append(c)
         elif hexadecimal:
-            out.append(pick("0123456789abcdef"))
+            digit = pick("0123456789abcdef")
+            out.append(digit.upper() if value.isupper() or c.isupper() else digit)
         elif c.isdigit():
             out.append(pick("0123456789"))
         else:
