@@ -9,8 +9,9 @@ name keeps its gender, a card number its check digit.
 
 Two values must not share a surrogate, and no surrogate may be a value that
 occurs.  All distinct values are checked for this; those that collide get their
-next surrogate until none does.  Given names are exempt: there are few, and a
-person is told apart by the surname.
+next surrogate until none does.  Given names are checked alike, whatever gender
+a title tells, so two people with one surname stay two.  They come from a list
+at first, and are made of syllables when the listed ones are taken.
 
 Odd input: null and empty texts come back as empty texts without entities; rows
 without an id are left out; repeated ids count once.
@@ -54,6 +55,8 @@ GIVEN = {
     ("CYRILLIC", "f"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Юлия"),
     ("CYRILLIC", "m"): ("Антон", "Борис", "Виктор", "Иван", "Лев", "Максим", "Олег", "Павел"),
 }
+#: Attempts to find a free given name in the list.
+LISTED_ATTEMPTS = 3
 #: Lower-case letters by script: consonants, then vowels.
 LETTERS = {"LATIN": ("bdfghklmnprstvz", "aeiou"), "CYRILLIC": ("бвгдзклмнпрст", "аеиоу"), "GREEK": ("βγδζκλμνπρστ", "αεηιου")}
 
@@ -122,13 +125,14 @@ def surrogate(entity: Entity, secret: bytes, attempt: int = 0) -> str:
     if kind.startswith("given-"):
         script = script_of(value)
         names = [n for (s, g), each in GIVEN.items() if s == script and kind[-1] in (g, "u") for n in each]
-        if names:
+        if names and attempt < LISTED_ATTEMPTS:
             return pick(names).upper() if value.isupper() and len(value) > 1 else pick(names)
     if kind == "address":
         return ".".join(str(pick(range(1, 255))) for _ in range(4))
     if kind in ("surname", "given-f", "given-m", "given-u"):
         hard, soft = LETTERS.get(script_of(value), (None, None))
-        letters = [pick((hard, soft)[k % 2]) if hard else pick([chr(c) for c in range(ord(x) & ~63, ord(x) | 63) if chr(c).isalpha()]) for k, x in enumerate(value if not hard else value.ljust(6))]
+        longer = (value.ljust(6) if hard else value) + value[-1] * (attempt // 4)  # so that free names never run out
+        letters = [pick((hard, soft)[k % 2]) if hard else pick([chr(c) for c in range(ord(x) & ~63, ord(x) | 63) if chr(c).isalpha()]) for k, x in enumerate(longer)]
         word = "".join(letters)
         return word.upper() if value.isupper() and len(value) > 1 else word.capitalize()
     keep = value.rfind(".") if kind == "mail" else len(value)  # a mail address keeps its last label
@@ -158,7 +162,8 @@ def surrogate(entity: Entity, secret: bytes, attempt: int = 0) -> str:
 
 
 def _stand_in_key(entity: Entity, secret: bytes, attempt: int) -> str:
-    return Entity(0, 0, entity.kind, surrogate(entity, secret, attempt)).key
+    """The key of a surrogate; given names of all genders count as one kind."""
+    return re.sub("^given-.", "given", Entity(0, 0, entity.kind, surrogate(entity, secret, attempt)).key)
 
 
 def attempts_needed(values: DataFrame, secret: bytes) -> DataFrame:
@@ -174,7 +179,7 @@ def attempts_needed(values: DataFrame, secret: bytes) -> DataFrame:
 
     schema = "key string, kind string, value string, attempt int, stand_in string"
     tried = map_batches(values.withColumn("attempt", F.lit(0)), stand_ins, schema).checkpoint()
-    originals = values.select(F.col("key").alias("stand_in"))
+    originals = values.select(F.regexp_replace("key", "^given-.", "given").alias("stand_in"))
     while True:
         keepers = tried.groupBy("stand_in").agg(F.min(F.struct("attempt", "key")).alias("keeper"), F.count("*").alias("n"))
         shared = tried.join(keepers.where("n > 1"), "stand_in").where("key <> keeper.key").select("key")
@@ -196,7 +201,7 @@ def with_surrogates(docs: DataFrame, secret: bytes, id_col: str = "doc_id", text
             yield batch(id=pa.array(ids, pa.int64()), **{k: pa.array(v, pa.string()) for k, v in (("key", keys), ("kind", kinds), ("value", values))})
 
     occurring = map_batches(texts, list_values, "id long, key string, kind string, value string").checkpoint()
-    distinct = occurring.where("kind not like 'given-%'").groupBy("key").agg(F.min("kind").alias("kind"), F.min("value").alias("value"))
+    distinct = occurring.groupBy("key").agg(F.min("kind").alias("kind"), F.min("value").alias("value"))
     later = occurring.join(attempts_needed(distinct, secret), "key").groupBy("id").agg(
         F.map_from_entries(F.collect_set(F.struct("key", "attempt"))).alias("attempts")
     )
