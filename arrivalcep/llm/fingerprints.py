@@ -10,6 +10,8 @@ overlap of the k-mer sets.
 One pass over a text fills all cells, where independent hash functions would
 need a pass each.
 
+Scripts without blanks, such as Chinese or Japanese, have k-mers of characters.
+
 Odd input: null and empty texts have an empty fingerprint, alike to each other
 only; texts with fewer words than a k-mer count as one k-mer.
 """
@@ -23,7 +25,9 @@ from arrivalcep.llm.documents import let
 
 KMER_WORDS = 5
 #: 2**CELL_BITS tuples in a fingerprint.
-CELL_BITS = 5
+CELL_BITS = 7
+#: Longer stretches without blanks count as one word for each character.
+LONGEST_WORD = 20
 #: k-mers in a tuple.
 TUPLE = 2
 
@@ -31,6 +35,10 @@ TUPLE = 2
 def _kmers(text: Column) -> Column:
     """A hash for each k-mer, in text order."""
     words = F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != "")
+    is_long = lambda w: F.length(w) > LONGEST_WORD
+    words = let(words, lambda ws: F.when(F.exists(ws, is_long), F.flatten(F.transform(
+        ws, lambda w: F.when(is_long(w), F.regexp_extract_all(w, F.lit("(?s)."), F.lit(0))).otherwise(F.array(w))
+    ))).otherwise(ws))
     return let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.when(F.size(h) == 0, F.array().cast("array<bigint>")).otherwise(
         F.transform(
             F.slice(h, 1, F.greatest(F.size(h) - (KMER_WORDS - 1), F.lit(1))),

@@ -28,6 +28,21 @@ def test_equal_texts_and_edit_sensitivity(spark):
     assert near[4] == 0
 
 
+def test_half_edited_texts_stay_alike(spark):
+    rng = random.Random(5)
+    word = lambda: f"w{rng.randrange(5000)}"
+    pairs = []
+    for _ in range(200):
+        kept = [word() for _ in range(60)]
+        pairs += [" ".join(kept + [word() for _ in range(60)]) for _ in range(2)]
+    signs = [chr(rng.randrange(0x4E00, 0x9000)) for _ in range(300)]
+    pairs += ["".join(signs), "".join(signs[:150] + ["新"] + signs[150:])]
+    p = prints(spark, pairs)
+    other = p.select((F.col("id") - 1).alias("id"), F.col("p").alias("q"))
+    near = [r[0] for r in p.where("id % 2 = 0").join(other, "id").orderBy("id").select(fingerprints.likeness(F.col("p"), F.col("q"))).collect()]
+    assert len(near) == 201 and min(near) > 0 and near[-1] > 0.6
+
+
 def test_odd_texts(spark):
     found = [r.p for r in prints(spark, [None, "", " \n", "one", "one two", "la " * 500, "la " * 400]).orderBy("id").collect()]
     assert found[:3] == [[], [], []]
