@@ -26,7 +26,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrivalcep.operators.positions import DEFAULT_ROWS_PER_BUCKET, with_order_ranges
+from arrivalcep.operators.positions import DEFAULT_ROWS_PER_BUCKET, reading, with_order_ranges
 
 _CB = "_cb"
 
@@ -107,9 +107,10 @@ def trigger_join(
     ).where(F.col("_tag") == trig_tag)
 
     # Last row of each side per (keys, range), carried forward to later ranges.
-    per_range = union.groupBy(*part_cols).agg(
-        *[F.max_by(F.col(f"_s_{n}"), F.when(F.col(f"_s_{n}").isNotNull(), F.col("_o"))).alias(f"_last_{n}") for n in names]
-    )
+    last_rows = [F.max_by(F.col(f"_s_{n}"), F.when(F.col(f"_s_{n}").isNotNull(), F.col("_o"))).alias(f"_last_{n}") for n in names]
+    per_range = staged.groupBy(*part_cols).agg(
+        *last_rows, reading(F.count(F.lit(1)), ["_t"], F.col("_tag") < 0).alias("_rows")
+    ).where("_rows > 0")
     earlier = Window.partitionBy(*keys).orderBy(_CB).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_range.select(
         *part_cols, *[F.last(f"_last_{n}", ignorenulls=True).over(earlier).alias(f"_pre_{n}") for n in names]

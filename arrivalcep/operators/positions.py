@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Target rows of one key per order range.  At this size a range sorts
@@ -65,7 +65,19 @@ def with_order_ranges(df: DataFrame, keys: Sequence[str], order: str, rows_per_b
     # Non-nullable, so both uses of the shuffled input stay identical and Spark
     # reuses one exchange instead of shuffling the input twice.
     cut = F.coalesce(F.when(F.col("_edges").isNotNull(), at), F.lit(0)).cast("long")
-    return df.join(F.broadcast(edges), list(keys), "left").select(*df.columns, cut.alias(_CB))
+    # Without keys all rows share one list of edges, or none.
+    return df.join(F.broadcast(edges), list(keys) or F.lit(True), "left").select(*df.columns, cut.alias(_CB))
+
+
+def reading(count: Column, columns: Sequence[str], never: Column) -> Column:
+    """``count``, written so that it reads ``columns`` too; ``never`` is false on every row.
+
+    An aggregate of a shuffled input that reads fewer columns than the rows'
+    other use gets a shuffle of its own.  Reading the same ones, both share it.
+    """
+    if not columns:
+        return count
+    return count + F.coalesce(F.max(F.when(never, F.hash(*columns))), F.lit(0))
 
 
 def keyed_history(
@@ -113,7 +125,8 @@ def keyed_history(
     numbered = staged.select("*", *local)
 
     # One row per (keys, range): its size and its last `depth` events.
-    per_range = [F.max("_lrn").cast("long").alias("_n")]
+    others = [c for c in base_cols if c not in (*keys, order) and not (depth and c in carry)]
+    per_range = [reading(F.max("_lrn"), others, F.col("_lrn") < 0).cast("long").alias("_n")]
     if depth:
         tail = F.array_sort(
             F.collect_list(
