@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivalcep.llm import (
-    bpe, decontamination, fingerprints, jaccard_join, language_id, line_dedup, quality, substring_dedup, surrogates,
+    alignment, bpe, decontamination, fingerprints, jaccard_join, language_id, line_dedup, quality, substring_dedup, surrogates,
+    token_files,
 )
 from arrivalcep.llm.documents import read_table, texts_of
+from arrivalcep.session import shared_dir
 
 #: A document is predicted good from this score on.
 GOOD_FROM = 0.3
@@ -25,6 +28,15 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_file() -> str:
+    """The vocabulary of pieces in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    return f"{shared_dir(spark)}/corpus/{job}/run={uuid.uuid4().hex}"
+
+
 def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of lines that an earlier one has, and how many lines went."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -110,3 +122,22 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def tokens_aligned(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies group in every document, and how well the corpus supports their links."""
+    place = _run_folder(spark, "alignment")
+    alignment.linked_ids(read_table(spark, folder, "documents"), tokenizer_file(), piece_file()).write.parquet(f"{place}/linked")
+    linked = spark.read.parquet(f"{place}/linked")
+    alignment.correspondences(linked).write.parquet(f"{place}/correspondences")
+    support = alignment.link_support(linked, spark.read.parquet(f"{place}/correspondences"))
+    return linked.join(support, "id").select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def documents_in_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to binary files, and read back where each lies and its checksum."""
+    place = _run_folder(spark, "token_files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), place, tokenizer_file())
+    return token_files.read_token_files(spark, place).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
