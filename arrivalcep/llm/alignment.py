@@ -62,7 +62,7 @@ class Alignment:
     ``a_end`` and ``b_end`` where each group ends, ``group_at`` where each text's begin.
     """
 
-    def __init__(self, texts: list[str], first: WordEncoder, second: WordEncoder, sizes: tuple[np.ndarray, np.ndarray]):
+    def __init__(self, texts: list[str], first: WordEncoder, second: WordEncoder):
         nothing, found = np.zeros(0, np.uint32), []
         for text in texts:
             pair = (first.encode_after_space(text), second.encode_after_space(text)) if text else (None, None)
@@ -70,7 +70,7 @@ class Alignment:
         (self.a, self.a_at), (self.b, self.b_at) = (
             (np.concatenate([nothing, *own]).astype(np.int64), np.cumsum([0, *map(len, own)])) for own in (list(zip(*found, strict=True)) or [(), ()])
         )
-        a_ends, b_ends = np.cumsum(sizes[0][self.a]), np.cumsum(sizes[1][self.b])
+        a_ends, b_ends = np.cumsum(first.sizes[self.a]), np.cumsum(second.sizes[self.b])
         last = shared_cuts(a_ends, b_ends)
         self.a_end, self.b_end = last + 1, np.searchsorted(b_ends, a_ends[last]) + 1
         self.group_at = np.searchsorted(self.a_end, self.a_at, "right")
@@ -129,15 +129,12 @@ def _aligned(docs: DataFrame, byte_file: str, piece_file: str, schema: str, colu
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = byte_level(contents[0].value, plain_specials=True), pieces(contents[1].value)
-        sizes = tuple(np.array([len(s) for s in e.spelled]) for e in encoders)
         make = columns(*encoders)
         for b in batches:
             at = 0
             for part in in_parts(b["text"]):
-                yield make(b["id"][at : at + len(part)], Alignment(part.to_pylist(), *encoders, sizes))
+                yield make(b["id"][at : at + len(part)], Alignment(part.to_pylist(), *encoders))
                 at += len(part)
-        for e in encoders:
-            e.forget()
 
     return map_batches(texts_of(docs), align, schema)
 

@@ -76,7 +76,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                     out.write(x.astype(kind).tobytes() + end)
                 sizes.append(np.array([len(x) + 1 for x in ids], np.int64))
                 found.append(b["id"].to_numpy())
-        encoder.forget()
         if not found:
             return
         offsets, known = np.cumsum(np.concatenate(sizes)), np.concatenate(found)

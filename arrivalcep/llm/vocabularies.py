@@ -8,8 +8,10 @@ remembered, so most words cost one dictionary lookup.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import cache
+from itertools import islice
 
 import numpy as np
 from pyspark import Broadcast
@@ -17,10 +19,14 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from arrivalcep.llm.bpe import SAFE_CUT, WIDE_BLANK, byte_letters
+from arrivalcep.llm.bpe import SAFE_CUT, byte_letters
 
-#: Characters of the words that a task remembers at most; then it starts anew.
-REMEMBERED = 2_000_000
+#: Characters of new words after which those not met since the last such turn are forgotten.
+REMEMBERED = 3_000_000
+
+
+#: A blank at either edge of a word, in words that NUL separates.
+BLANK_EDGE = re.compile(r"(?:^|\0)\s|\s(?:\0|$)")
 
 
 class WordEncoder:
@@ -32,45 +38,72 @@ class WordEncoder:
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], spelled: list[bytes], lead: str):
         self._encode, self.spelled, self._lead = encode, spelled, lead
+        self.sizes = np.array([len(s) for s in spelled])
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._changed: set[str] = set()
         self._size = 0
 
-    def forget(self) -> None:
-        """Free what was remembered."""
-        self._known.clear()
-        self._changed.clear()
-        self._size = 0
-
-    def _words(self, text: str) -> list[str]:
-        words = SAFE_CUT.split(text) if WIDE_BLANK.search(text) else text.split(" ")
+    def _words(self, text: str) -> tuple[list[str], Iterable[bytes]]:
+        """The words of a text, and the ids of each behind a space."""
+        words = text.split(" ")
         new = set(words).difference(self._known)
+        edges: dict[str, bytes] = {}
+        if "" in new or (new and BLANK_EDGE.search("\0".join(new))):
+            # Only a space between two other characters is a cut, so a blank may begin or end the text's edges.
+            words = SAFE_CUT.split(text)
+            edges = {w: self._one(w) for w in {words[0], words[-1]} if _has_blank_edge(w)}
+            new = set(words).difference(self._known, edges)
         if new and self._size > REMEMBERED:
-            self.forget()
-            new = set(words)
+            self._older, self._known, self._size = self._known, {}, 0
+            self._changed = {w for w in self._changed if w in self._older}
+            new = set(words).difference(edges)
+        if self._older and new:
+            again = {w for w in new if w in self._older}
+            self._known.update((w, self._older[w]) for w in again)
+            self._size += sum(map(len, again))
+            new -= again
         if new:
             self._learn(list(new))
-        return words
+        return words, [edges.get(w) or self._known[w] for w in words] if edges else map(self._known.__getitem__, words)
+
+    def _one(self, word: str) -> bytes:
+        ids = self._encode([self._lead + word])[0]
+        if b"".join([self.spelled[i] for i in ids]) != b" " + word.encode():
+            self._changed.add(word)
+        return np.array(ids, np.uint32).tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        for word, ids in zip(words, self._encode([self._lead + w for w in words]), strict=True):
-            self._known[word] = np.array(ids, np.uint32).tobytes()
-            self._size += len(word)
-            if b"".join([self.spelled[i] for i in ids]) != b" " + word.encode():
-                self._changed.add(word)
+        """Encode new words as one text and cut its ids where the words end."""
+        self._size += sum(map(len, words))
+        ids = self._encode([self._lead + " ".join(words)])[0]
+        whole = b"".join([self.spelled[i] for i in ids])
+        if whole != b" " + " ".join(words).encode():
+            self._known.update((w, self._one(w)) for w in words)
+            return
+        sizes = np.array([len(w) if w.isascii() else len(w.encode()) for w in words]) + 1
+        ends = (np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(sizes)) + 1) * 4
+        packed, at = np.array(ids, np.uint32).tobytes(), 0
+        for word, end in zip(words, ends.tolist(), strict=True):
+            self._known[word] = packed[at:end]
+            at = end
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``."""
-        words = self._words(text)
+        words, ids = self._words(text)
         first = np.array(self._encode([words[0]])[0], np.uint32).tobytes()
-        return np.frombuffer(b"".join([first, *map(self._known.__getitem__, words[1:])]), np.uint32)
+        return np.frombuffer(b"".join([first, *islice(ids, 1, None)]), np.uint32)
 
     def encode_after_space(self, text: str) -> np.ndarray | None:
         """The ids of a space and ``text``; None if these don't spell exactly that."""
-        words = self._words(text)
-        if not self._changed.isdisjoint(words):
+        words, ids = self._words(text)
+        if self._changed and not self._changed.isdisjoint(words):
             return None
-        return np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.uint32)
+        return np.frombuffer(b"".join(ids), np.uint32)
+
+
+def _has_blank_edge(word: str) -> bool:
+    return not word or word[0].isspace() or word[-1].isspace()
 
 
 def shared_file(spark: SparkSession, path: str) -> Broadcast:

@@ -81,17 +81,16 @@ def test_links_and_their_support_equal_brute_force(case, monkeypatch, listed, br
 
 def test_large_groups_are_counted_by_distinct_ids(monkeypatch):
     class Encoder:
-        def __init__(self, ids):
-            self.ids = np.array(ids, np.uint32)
+        def __init__(self, ids, sizes):
+            self.ids, self.sizes = np.array(ids, np.uint32), np.array(sizes)
 
         def encode_after_space(self, text):
             return self.ids
 
-    sizes = np.array([3, 1]), np.array([0, 2, 5])
-    first, second = Encoder([0, 0, 1]), Encoder([2, 1])  # ends 3 6 7 and 5 7: one group
+    first, second = Encoder([0, 0, 1], [3, 1]), Encoder([2, 1], [0, 2, 5])  # ends 3 6 7 and 5 7: one group
     for limit in (1, 100):
         monkeypatch.setattr(alignment, "LISTED_LINKS", limit)
-        pairs, times = next(alignment.Alignment(["text"], first, second, sizes).links())
+        pairs, times = next(alignment.Alignment(["text"], first, second).links())
         assert list(zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist(), times.tolist(), strict=True)) == [(0, 1, 2), (0, 2, 2), (1, 1, 1), (1, 2, 1)]
 
 
