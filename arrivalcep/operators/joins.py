@@ -17,6 +17,11 @@ not put a key into one task: triggers and sides are unioned, cut into
 ``last(..., ignorenulls)`` finds the partner inside a range.  Triggers that
 see no side row in their own range take it from a small per-range table of
 "last side row", carried forward over earlier ranges of the key.
+
+``next_match``
+    The same in the other direction: each start row with the next row of every
+    side, whatever lies between and however far away that is.  Several starts
+    may share one.
 """
 
 from __future__ import annotations
@@ -52,6 +57,29 @@ def trigger_join(
     missing side is dropped.  Rows equal in ``keys`` and ``order`` within one
     input are copies of one event.
     """
+    return _nearest(triggers, sides, keys, order, inclusive, rows_per_bucket, ahead=False)
+
+
+def next_match(
+    starts: DataFrame,
+    sides: Mapping[str, DataFrame],
+    keys: Sequence[str],
+    order: str = "seq",
+    inclusive: bool = False,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Each of ``starts`` with the next row of every side: the one with the least later ``order``.
+
+    With ``inclusive`` a side row of equal ``order`` counts as next.  Inputs and
+    result are those of ``trigger_join``; a start with a missing side is dropped.
+    """
+    return _nearest(starts, sides, keys, order, inclusive, rows_per_bucket, ahead=True)
+
+
+def _nearest(
+    triggers: DataFrame, sides: Mapping[str, DataFrame], keys: Sequence[str], order: str, inclusive: bool,
+    rows_per_bucket: int, ahead: bool,
+) -> DataFrame:
     keys = list(keys)
     names = list(sides)
     trig_cols = triggers.columns
@@ -93,9 +121,11 @@ def trigger_join(
     union = with_order_ranges(union, keys, "_o", rows_per_bucket)
     staged = union.repartition(*[F.col(c) for c in part_cols]).dropDuplicates(part_cols + ["_o", "_tag", "_side"])
 
+    # Looking ahead, rows pass in falling order: what came last is then the next one.
+    passing = F.desc if ahead else F.asc
     running = (
         Window.partitionBy(*part_cols)
-        .orderBy("_o", "_tag")
+        .orderBy(passing("_o"), "_tag")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     seen = staged.select(
@@ -106,12 +136,13 @@ def trigger_join(
         *[F.last(f"_s_{n}", ignorenulls=True).over(running).alias(f"_in_{n}") for n in names],
     ).where(F.col("_tag") == trig_tag)
 
-    # Last row of each side per (keys, range), carried forward to later ranges.
-    last_rows = [F.max_by(F.col(f"_s_{n}"), F.when(F.col(f"_s_{n}").isNotNull(), F.col("_o"))).alias(f"_last_{n}") for n in names]
+    # Last row of each side per (keys, range) in passing, carried on to the ranges that pass after it.
+    last_of = F.min_by if ahead else F.max_by
+    last_rows = [last_of(F.col(f"_s_{n}"), F.when(F.col(f"_s_{n}").isNotNull(), F.col("_o"))).alias(f"_last_{n}") for n in names]
     per_range = staged.groupBy(*part_cols).agg(
         *last_rows, reading(F.count(F.lit(1)), ["_t"], F.col("_tag") < 0).alias("_rows")
     ).where("_rows > 0")
-    earlier = Window.partitionBy(*keys).orderBy(_CB).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(passing(_CB)).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_range.select(
         *part_cols, *[F.last(f"_last_{n}", ignorenulls=True).over(earlier).alias(f"_pre_{n}") for n in names]
     ).repartition(*[F.col(c) for c in part_cols])

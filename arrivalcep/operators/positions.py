@@ -23,7 +23,7 @@ be sorted by a single executor.  ``keyed_history`` avoids that:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -202,3 +202,42 @@ def prior_max(
     )
     joined = local.join(carried, on=part_cols, how="inner")
     return joined.select(*df.columns, F.greatest("_in", "_pre").alias(f"prior_{value}"))
+
+
+#: How a running aggregate is formed, and how two of its values combine.
+RUNNING = {"sum": (F.sum, lambda a, b: a + b), "min": (F.min, F.least), "max": (F.max, F.greatest)}
+
+
+def running(
+    df: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, tuple[str, str]],
+    order: str = "seq",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Distinct rows of ``df`` with running aggregates of their key, up to and including the row.
+
+    ``totals`` maps a new column to a kind (``sum``, ``min`` or ``max``) and the
+    column it runs over, whose nulls count for nothing.  Split like
+    ``keyed_history``: each order range runs by itself, and a small table with
+    one row per range carries in what all earlier ranges of the key amount to.
+    """
+    keys = list(keys)
+    part_cols = keys + [_CB]
+    staged = with_order_ranges(df, keys, order, rows_per_bucket)
+    staged = staged.repartition(*[F.col(c) for c in part_cols]).dropDuplicates(part_cols + [order])
+    so_far = Window.partitionBy(*part_cols).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = staged.select("*", *[RUNNING[kind][0](c).over(so_far).alias(f"_in_{name}") for name, (kind, c) in totals.items()])
+    others = [c for c in df.columns if c not in (*keys, order, *(c for _, c in totals.values()))]
+    per_range = staged.groupBy(*part_cols).agg(
+        *[RUNNING[kind][0](c).alias(f"_all_{name}") for name, (kind, c) in totals.items()],
+        reading(F.count(F.lit(1)), others, F.col(_CB) < 0).alias("_rows"),
+    ).where("_rows > 0")
+    earlier = Window.partitionBy(*keys).orderBy(_CB).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_range.select(
+        *part_cols, *[RUNNING[kind][0](f"_all_{name}").over(earlier).alias(f"_pre_{name}") for name, (kind, _) in totals.items()]
+    ).repartition(*[F.col(c) for c in part_cols])
+    both = [(name, RUNNING[kind][1], F.col(f"_in_{name}"), F.col(f"_pre_{name}")) for name, (kind, _) in totals.items()]
+    return local.join(carried, on=part_cols, how="inner").select(
+        *df.columns, *[F.coalesce(combine(here, before), here, before).alias(name) for name, combine, here, before in both]
+    )

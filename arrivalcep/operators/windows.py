@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrivalcep.functions.columns import array_left_sum, left_sum
@@ -170,3 +170,29 @@ def chunk_rule(
 def chunk_fold(values: Column, zero: Column, step: Callable[[Column, Column], Column]) -> Column:
     """Left fold over an ordered chunk: ``step(step(zero, x1), x2) ...``."""
     return F.aggregate(values, zero, step)
+
+
+def tumbling_means(
+    numbered: DataFrame, sizes: Sequence[int], keys: Sequence[str] = ("symbol",), order: str = "seq", value: str = "price"
+) -> DataFrame:
+    """Every complete tumbling window of each of ``sizes``, however large they are.
+
+    ``numbered`` holds rows with their position ``rn`` (see ``keyed_position``).
+    One row per window, that of its last event: ``order``, keys, ``value``,
+    ``window_size``, ``first`` (its oldest value) and ``mean``.
+
+    A window is a group of its own, over which one sum runs from left to right.
+    So neither the plan nor a row grows with the window size, and a hot key is
+    spread over as many tasks as it has windows.
+    """
+    if min(sizes, default=1) < 1:
+        raise ValueError("a window holds at least one row")
+    each = numbered.select(order, *keys, value, "rn", F.explode(F.array(*[F.lit(n) for n in sorted(set(sizes))]).cast("array<int>")).alias("window_size"))
+    group = F.floor((F.col("rn") - 1) / F.col("window_size"))
+    window = Window.partitionBy(*keys, "window_size", "_window").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = each.withColumn("_window", group).select(
+        order, *keys, value, "rn", "window_size", F.first(value).over(window).alias("first"), F.sum(value).over(window).alias("_sum")
+    )
+    return summed.where(F.col("rn") % F.col("window_size") == 0).select(
+        order, *keys, value, "window_size", "first", (F.col("_sum") / F.col("window_size").cast("double")).alias("mean")
+    )
