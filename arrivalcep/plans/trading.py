@@ -119,13 +119,14 @@ def module_outputs(
     order_size: int = ORDER_SIZE,
     named: Sequence[str] = MODULE_TOPICS,
     feed_topic: str | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Published rows of the module: ``topic, seq, symbol, price, amount``.
 
     Only rules listed in ``named`` publish; the others still feed ``Buy``.
     With ``feed_topic`` a debug rule also republishes every price event under
     that topic.  All topics come out of one ``explode``, so the history is
-    read once.
+    read once.  ``keep`` names further columns of the causing event.
     """
     _check(window_size)
     unknown = set(named) - set(MODULE_TOPICS)
@@ -151,8 +152,8 @@ def module_outputs(
     if feed_topic is not None:
         chosen.insert(0, F.struct(F.lit(feed_topic).alias("topic"), F.col("price"), no_amount.alias("amount")))
     outs = F.filter(F.array(*chosen), lambda x: x.isNotNull())
-    return hist.select("seq", "symbol", F.explode(outs).alias("o")).select(
-        F.col("o.topic").alias("topic"), "seq", "symbol", F.col("o.price").alias("price"), F.col("o.amount").alias("amount")
+    return hist.select("seq", "symbol", *keep, F.explode(outs).alias("o")).select(
+        F.col("o.topic").alias("topic"), "seq", "symbol", F.col("o.price").alias("price"), F.col("o.amount").alias("amount"), *keep
     )
 
 

@@ -71,6 +71,18 @@ def modification_time(spark: SparkSession, path: str) -> int:
     return int(fs.getFileStatus(p).getModificationTime())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def move_file(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file its final name; other readers see all of it or nothing."""
+    p, fs = _fs(spark, path)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise RuntimeError(f"could not move {path} to {target}")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (pandas UDFs, state steps).
 
@@ -115,6 +127,16 @@ def new_attempt(root: str, level: str, number: int) -> str:
     return f"{root}/{level}={number}/attempt={uuid.uuid4().hex}"
 
 
+def committed_attempt(spark: SparkSession, root: str, level: str, number: int) -> str | None:
+    """The folder of one committed attempt of item ``number``, without listing the others."""
+    p, fs = _fs(spark, f"{root}/{level}={number}")
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    attempts = sorted(a.getPath().toString() for a in fs.listStatus(p) if a.getPath().getName().startswith("attempt="))
+    return next((a for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{a}/_SUCCESS"))), None)
+
+
 def committed(spark: SparkSession, root: str, level: str) -> list[tuple[int, str]]:
     """``(number, folder)`` of one committed attempt (it has ``_SUCCESS``) per item under ``root``."""
     p, fs = _fs(spark, root)

@@ -16,10 +16,15 @@ modification time that rises with its slice number; reading with
 ``maxFilesPerTrigger=1`` then delivers exactly one slice per micro-batch, in
 order.  A landing that is already complete is reused as it is, so a
 restarted stream sees no new files and resumes from its checkpoint.
+
+A feed that keeps growing has a landing log instead (``extend_landing``): each
+call adds what is later than all that was landed before, as further slices, and
+a stream of the log goes on from its checkpoint with these alone.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -27,11 +32,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrivalcep.operators.positions import DEFAULT_ROWS_PER_BUCKET, keyed_position
-from arrivalcep.session import data_files, modification_time, path_exists, set_modification_time
+from arrivalcep.session import data_files, make_folder, modification_time, move_file, path_exists, set_modification_time
 
 READY_MARKER = "_ready"
 SLICE = "part"
 FILE_POSITION = "_file_pos"
+#: A slice of a landing log: its number and the last order in it.
+LOGGED = re.compile(r"slice-(\d+)-to-(-?\d+)\.parquet$")
 
 
 def with_file_position(df: DataFrame) -> DataFrame:
@@ -89,6 +96,56 @@ def build_landing(
     return build
 
 
+def _landed(spark: SparkSession, log: str) -> list[tuple[int, int, str]]:
+    """``(slice, its last order, file)`` of all slices of a landing log, in order."""
+    if not path_exists(spark, log):
+        return []
+    names = ((f, LOGGED.search(f)) for f in data_files(spark, log))
+    return sorted((int(m[1]), int(m[2]), f) for f, m in names if m)
+
+
+def extend_landing(
+    spark: SparkSession,
+    events: DataFrame,
+    path: str,
+    rows_per_batch: int,
+    order: str = "seq",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> str:
+    """Add the ``events`` later than all landed ones to a landing log; returns the folder to stream.
+
+    ``order`` is an integer; rows equal in it are copies of one event, and rows
+    at or below the last landed one have been landed.  Slices are written
+    elsewhere first and then moved in, in order, so a call that was cut short
+    leaves whole slices, and the next call goes on behind them.
+    """
+    if rows_per_batch < 1:
+        raise ValueError("rows_per_batch must be at least 1")
+    log = f"{path}/log"
+    before = _landed(spark, log)
+    if before:
+        events = events.where(F.col(order) > before[-1][1])
+    first = before[-1][0] + 1 if before else 0
+    staged = f"{path}/staged/{uuid.uuid4().hex}"
+    numbered = keyed_position(events, [], order, rows_per_bucket=rows_per_bucket)
+    sliced = numbered.select(*events.columns, (F.floor((F.col("rn") - 1) / F.lit(rows_per_batch)) + first).alias(SLICE))
+    sliced.repartition(SLICE).write.partitionBy(SLICE).parquet(staged)
+    files = {int(f.split(f"/{SLICE}=")[1].split("/")[0]): f for f in data_files(spark, staged)}
+    make_folder(spark, log)
+    if not files:
+        return log
+    last = spark.read.parquet(staged).groupBy(SLICE).agg(F.max(order)).collect()
+    stamp = int(time.time() * 1000) - 1000 * len(files)
+    if before:
+        stamp = max(stamp, modification_time(spark, before[-1][2]) + 1000)
+    for k, top in sorted(map(tuple, last)):
+        set_modification_time(spark, files[k], stamp + 1000 * (k - first))
+        if modification_time(spark, files[k]) != stamp + 1000 * (k - first):
+            raise RuntimeError(f"{staged} keeps no modification times, which carry the replay's order")
+        move_file(spark, files[k], f"{log}/slice-{k:012d}-to-{top}.parquet")
+    return log
+
+
 def read_landing(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream a landing folder one slice per micro-batch; ``schema`` excludes the slice column."""
     return (

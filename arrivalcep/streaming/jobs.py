@@ -25,10 +25,13 @@ from arrivalcep.functions.columns import order_line
 from arrivalcep.operators import routing, windows
 from arrivalcep.operators.patterns import sequence_matches
 from arrivalcep.plans import latest_table, trading
+from arrivalcep.plans.orders import middle_seq
 from arrivalcep.session import job_dir, new_attempt, path_exists, read_committed
 from arrivalcep.sources import bus as bus_src
-from arrivalcep.sources.replay import FILE_POSITION, build_landing, read_landing, with_file_position
+from arrivalcep.sources.replay import FILE_POSITION, build_landing, extend_landing, read_landing, with_file_position
 from arrivalcep.sources.tables import read_table
+from arrivalcep.sources.typed import price_rows
+from arrivalcep.streaming.carried import run_rule
 from arrivalcep.streaming.history import history_stream, trigger_join_stream
 
 #: Rows per micro-batch when replaying stored tables.
@@ -157,6 +160,52 @@ def stream_replay(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS
     return read_committed(spark, out, "batch", TICK_SCHEMA).select("batch", "seq", "symbol", "price")
 
 
+MODULE_SCHEMA = "topic string, seq bigint, symbol string, price double, amount bigint"
+
+
+def run_module_on_grown_feed(
+    spark: SparkSession, prices: DataFrame, base: str, run: int, rows_per_batch: int = ROWS_PER_BATCH
+) -> DataFrame:
+    """Run the trading module on those of ``prices`` that no earlier run has seen.
+
+    Returns the outputs of all runs, each with the ``run`` that its causing event came in.
+    """
+    log = extend_landing(spark, prices.select("seq", "symbol", "price", F.lit(run).alias("run")), f"{base}/landing", rows_per_batch)
+    return run_rule(
+        read_landing(spark, log, f"{TICK_SCHEMA}, run int"), base,
+        lambda hist: trading.module_outputs(hist, keep=["run"]), f"{MODULE_SCHEMA}, run int",
+    )
+
+
+def stream_growing_feed(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """The trading module on stored history first, then on the ticks that were added after that run."""
+    base = job_dir(spark, "stream_growing_feed", f"{data_dir}?rows_per_batch={rows_per_batch}")
+    ticks = read_table(spark, data_dir, "ticks")
+    prices = price_rows(ticks)
+    run_module_on_grown_feed(spark, prices.where(F.col("seq") <= middle_seq(ticks)), base, 1, rows_per_batch)
+    return run_module_on_grown_feed(spark, prices, base, 2, rows_per_batch)
+
+
+def stream_statement_bus_deliveries(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Continuous event-bus job with the debug rule ``Feed``: each output goes to its topic's subscribers.
+
+    A later run goes on with the events added since.
+    """
+    base = job_dir(spark, "stream_statement_bus_deliveries", f"{data_dir}?rows_per_batch={rows_per_batch}")
+    ticks = read_table(spark, data_dir, "ticks").select("seq", F.lit("Price").alias("event_type"), "symbol", "price")
+    bus = read_table(spark, data_dir, "bus_events").select("seq", "event_type", "symbol", "price")
+    log = extend_landing(spark, ticks.unionByName(bus), f"{base}/landing", rows_per_batch)
+    feed = read_landing(spark, log, "seq bigint, event_type string, symbol string, price double").where(bus_src.is_declared())
+    prices = feed.where((F.col("event_type") == "Price") & F.col("symbol").isNotNull() & F.col("price").isNotNull())
+    subscriptions = read_table(spark, data_dir, "subscriptions")
+    delivered = run_rule(
+        prices.select("seq", "symbol", "price"), base,
+        lambda hist: routing.fan_out(trading.module_outputs(hist, feed_topic="Feed"), subscriptions),
+        f"{MODULE_SCHEMA}, subscriber string", partition_by="subscriber",
+    )
+    return delivered.select("subscriber", "topic", "seq", "symbol", "price", "amount")
+
+
 def stream_order_messages(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Continuous buyer text sink: one line per trend buy, written as text per micro-batch."""
     job = "stream_order_messages"
