@@ -172,27 +172,45 @@ def chunk_fold(values: Column, zero: Column, step: Callable[[Column, Column], Co
     return F.aggregate(values, zero, step)
 
 
-def tumbling_means(
-    numbered: DataFrame, sizes: Sequence[int], keys: Sequence[str] = ("symbol",), order: str = "seq", value: str = "price"
+def window_sums(
+    numbered: DataFrame, sizes: Sequence[int], keys: Sequence[str] = ("symbol",), order: str = "seq", value: str = "price",
+    opened: DataFrame | None = None,
 ) -> DataFrame:
-    """Every complete tumbling window of each of ``sizes``, however large they are.
+    """For each row and each window size: its tumbling window's ``first`` value, and ``sum`` from left to right so far.
 
     ``numbered`` holds rows with their position ``rn`` (see ``keyed_position``).
-    One row per window, that of its last event: ``order``, keys, ``value``,
-    ``window_size``, ``first`` (its oldest value) and ``mean``.
+    ``opened`` holds rows of an earlier result, the last one of each key and
+    size, whose windows go on here.
 
-    A window is a group of its own, over which one sum runs from left to right.
-    So neither the plan nor a row grows with the window size, and a hot key is
-    spread over as many tasks as it has windows.
+    A window is a group of its own, over which one sum runs.  So neither the
+    plan nor a row grows with the window size, and a hot key is spread over as
+    many tasks as it has windows.
     """
     if min(sizes, default=1) < 1:
         raise ValueError("a window holds at least one row")
-    each = numbered.select(order, *keys, value, "rn", F.explode(F.array(*[F.lit(n) for n in sorted(set(sizes))]).cast("array<int>")).alias("window_size"))
+    size = F.explode(F.array(*[F.lit(n) for n in sorted(set(sizes))]).cast("array<int>")).alias("window_size")
+    each = numbered.select(order, *keys, value, "rn", size).withColumns({"_x": F.col(value), "_first": F.col(value)})
+    if opened is not None:
+        # The last row so far stands for its whole window.
+        each = each.unionByName(opened.select(order, *keys, value, "rn", "window_size", F.col("sum").alias("_x"), F.col("first").alias("_first")))
     group = F.floor((F.col("rn") - 1) / F.col("window_size"))
     window = Window.partitionBy(*keys, "window_size", "_window").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = each.withColumn("_window", group).select(
-        order, *keys, value, "rn", "window_size", F.first(value).over(window).alias("first"), F.sum(value).over(window).alias("_sum")
-    )
-    return summed.where(F.col("rn") % F.col("window_size") == 0).select(
-        order, *keys, value, "window_size", "first", (F.col("_sum") / F.col("window_size").cast("double")).alias("mean")
+    return each.withColumn("_window", group).select(
+        order, *keys, value, "rn", "window_size", F.first("_first").over(window).alias("first"), F.sum("_x").over(window).alias("sum")
     )
+
+
+def tumbling_means(
+    numbered: DataFrame, sizes: Sequence[int], keys: Sequence[str] = ("symbol",), order: str = "seq", value: str = "price"
+) -> DataFrame:
+    """Every complete tumbling window of each of ``sizes``, however large they are.
+
+    One row per window, that of its last event: ``order``, keys, ``value``,
+    ``window_size``, ``first`` (its oldest value) and ``mean``.
+    """
+    return complete_windows(window_sums(numbered, sizes, keys, order, value)).drop("rn", "sum")
+
+
+def complete_windows(sums: DataFrame) -> DataFrame:
+    """The rows of ``window_sums`` that complete a window, with its ``mean``."""
+    return sums.where(F.col("rn") % F.col("window_size") == 0).withColumn("mean", F.col("sum") / F.col("window_size").cast("double"))

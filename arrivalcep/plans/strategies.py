@@ -43,17 +43,22 @@ def window_buys(prices: DataFrame, sizes: Sequence[int], keys: Sequence[str] = (
     return means.where(gt("mean", "first")).select("seq", *keys, "price", "window_size")
 
 
-def _sizes(valid: DataFrame) -> list[int]:
-    # One number per distinct window size of the parameter table.
-    return sorted(r[0] for r in valid.select("window_size").distinct().collect())
+def window_sizes(strategies: DataFrame) -> list[int]:
+    """The distinct window sizes of all valid strategies; a parameter table has few."""
+    return sorted(r[0] for r in valid_strategies(strategies).select("window_size").distinct().collect())
 
 
 def trend_buys_per_strategy(
     prices: DataFrame, strategies: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """``strategy_id, seq, symbol, price, amount`` for every valid strategy's buys."""
+    buys = window_buys(prices, window_sizes(strategies), rows_per_bucket=rows_per_bucket)
+    return buys_of_strategies(buys, strategies)
+
+
+def buys_of_strategies(buys: DataFrame, strategies: DataFrame) -> DataFrame:
+    """Each of ``buys`` (see ``window_buys``) for every valid strategy of its window size and symbol."""
     valid = valid_strategies(strategies).select("strategy_id", "window_size", "order_size", F.col("symbol").alias("only_symbol"))
-    buys = window_buys(prices, _sizes(valid), rows_per_bucket=rows_per_bucket)
     joined = join_small(buys, valid, ["window_size"], spread_by=["seq"]).where(
         F.col("only_symbol").isNull() | (F.col("only_symbol") == F.col("symbol"))
     )
@@ -67,7 +72,7 @@ def backtest(prices: DataFrame, strategies: DataFrame, rows_per_bucket: int = DE
     few sums instead of single buys.
     """
     valid = valid_strategies(strategies)
-    buys = window_buys(prices, _sizes(valid), rows_per_bucket=rows_per_bucket)
+    buys = window_buys(prices, window_sizes(strategies), rows_per_bucket=rows_per_bucket)
     sums = buys.groupBy("window_size", "symbol").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("paid"))
     latest = latest_per_key(prices.where(~F.isnan("price"))).select("symbol", F.col("price").alias("latest"))
     priced = sums.join(latest, "symbol").withColumnRenamed("symbol", "bought")

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 PACKAGE_FOLDER = "arrivalcep"
 #: Version of what jobs keep between runs (landings, stream state, sinks).
 #: Raise it when that layout changes, so no run resumes from an older layout.
-STORAGE_LAYOUT = 3
+STORAGE_LAYOUT = 4
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -61,6 +61,13 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return found
 
 
+def file_versions(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of each data file: what tells a rewritten table from the old one."""
+    p, fs = _fs(spark, path)
+    stats = (fs.getFileStatus(_fs(spark, f)[0]) for f in data_files(spark, path)) if fs.exists(p) else ()
+    return sorted(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in stats)
+
+
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     p, fs = _fs(spark, path)
     fs.setTimes(p, int(millis), -1)

@@ -56,41 +56,54 @@ def last_rows(hist: DataFrame, keys: Sequence[str], columns: Sequence[str], n: i
     return hist.select(*columns, "rn").withColumn("_k", F.row_number().over(latest)).where(F.col("_k") <= n).drop("_k")
 
 
-def run_rule(
-    events: DataFrame,
-    base: str,
-    rule: Callable[[DataFrame], DataFrame],
-    schema: str,
-    keys: Sequence[str] = ("symbol",),
-    order: str = "seq",
-    depth: int = 3,
-    carry: Sequence[str] = ("price",),
-    partition_by: str | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-) -> DataFrame:
-    """Run ``rule`` on a stream until all that is there is processed; return all output so far.
+#: Gets a micro-batch and what the one before it left (None at first).  Returns a frame that both of
+#: the others are computed from, the batch's output, and what it leaves.
+Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame, DataFrame]]
 
-    ``rule`` gets the history frame of each micro-batch's new rows.  ``schema``
-    describes its output.  A later call with the same ``base`` goes on where
-    this one ended, open windows included.
+
+def run_batches(events: DataFrame, base: str, step: Step, schema: str, partition_by: str | None = None) -> DataFrame:
+    """Run ``step`` on a stream until all that is there is processed; return all output so far.
+
+    ``schema`` describes the output.  A later call with the same ``base`` goes
+    on where this one ended.
     """
     spark = events.sparkSession
-    left, out = f"{base}/carried", f"{base}/out"
+    kept, out = f"{base}/carried", f"{base}/out"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = committed_attempt(spark, left, BATCH, batch_id - 1) if batch_id else None
+        earlier = committed_attempt(spark, kept, BATCH, batch_id - 1) if batch_id else None
         if batch_id and earlier is None:
-            raise RuntimeError(f"{left} holds nothing of batch {batch_id - 1}, which batch {batch_id} continues")
-        carried = spark.read.parquet(earlier) if earlier else None
-        hist = continued_history(batch, carried, keys, order, depth, carry, rows_per_bucket).persist()
+            raise RuntimeError(f"{kept} holds nothing of batch {batch_id - 1}, which batch {batch_id} continues")
+        common, rows, left = step(batch, spark.read.parquet(earlier) if earlier else None)
+        common.persist()
         try:
-            last_rows(hist, keys, batch.columns, max(depth, 1)).write.parquet(new_attempt(left, BATCH, batch_id))
-            rows = rule(hist.where("is_new"))
+            left.write.parquet(new_attempt(kept, BATCH, batch_id))
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
             writer.parquet(new_attempt(out, BATCH, batch_id))
         finally:
-            hist.unpersist()
+            common.unpersist()
 
     query = events.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True)
     query.start().awaitTermination()
     return read_committed(spark, out, BATCH, schema).drop(BATCH)
+
+
+def run_rule(
+    events: DataFrame,
+    base: str,
+    rule: Callable[[DataFrame], DataFrame],
+    schema: str,
+    keys: Sequence[str] = ("symbol",),
+    order: str = "seq",
+    depth: int = 3,
+    carry: Sequence[str] = ("price",),
+    partition_by: str | None = None,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """``run_batches`` with a ``rule`` that gets the history frame of each micro-batch's new rows."""
+
+    def step(batch: DataFrame, carried: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+        hist = continued_history(batch, carried, keys, order, depth, carry, rows_per_bucket)
+        return hist, rule(hist.where("is_new")), last_rows(hist, keys, batch.columns, max(depth, 1))
+
+    return run_batches(events, base, step, schema, partition_by)

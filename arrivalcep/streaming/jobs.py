@@ -26,16 +26,17 @@ from arrivalcep.operators import routing, windows
 from arrivalcep.operators.patterns import sequence_matches
 from arrivalcep.plans import latest_table, trading
 from arrivalcep.plans.orders import middle_seq
-from arrivalcep.session import job_dir, new_attempt, path_exists, read_committed
+from arrivalcep.session import file_versions, job_dir, new_attempt, read_committed
 from arrivalcep.sources import bus as bus_src
 from arrivalcep.sources.replay import FILE_POSITION, build_landing, extend_landing, read_landing, with_file_position
 from arrivalcep.sources.tables import read_table
 from arrivalcep.sources.typed import price_rows
 from arrivalcep.streaming.carried import run_rule
 from arrivalcep.streaming.history import history_stream, trigger_join_stream
+from arrivalcep.streaming.strategies import stream_strategy_buys
 
 #: Rows per micro-batch when replaying stored tables.
-ROWS_PER_BATCH = 100_000
+ROWS_PER_BATCH = 1_000_000
 
 TICK_SCHEMA = "seq bigint, symbol string, price double"
 FEED_SCHEMA = "seq bigint, event_type string, symbol string, price double, amount bigint"
@@ -68,11 +69,10 @@ def _batch_sink(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int]
 def _base(spark: SparkSession, job: str, data_dir: str, rows_per_batch: int) -> str:
     """Job folder per input and micro-batch size: a different cut is a different replay.
 
-    The tables' files count as part of the input, so a table that has grown is
-    replayed anew, with all its rows.
+    The tables' files count as part of the input, so a table that has grown or
+    was rewritten is replayed anew, with all its rows.
     """
-    stored = [name for name in ("ticks", "bus_events") if path_exists(spark, f"{data_dir.rstrip('/')}/{name}.parquet")]
-    files = sorted(f for name in stored for f in read_table(spark, data_dir, name).inputFiles())
+    files = [v for name in ("ticks", "bus_events") for v in file_versions(spark, f"{data_dir.rstrip('/')}/{name}.parquet")]
     return job_dir(spark, job, f"{data_dir}?rows_per_batch={rows_per_batch}&files={'|'.join(files)}")
 
 
@@ -99,10 +99,11 @@ def _stream_to_files(
     return spark.read.schema(schema).parquet(f"{base}/out").select(*result.columns)
 
 
-def _rule_job(job: str, rule: Callable[[DataFrame], DataFrame], depth: int = 3):
+def _rule_job(job: str, rule: Callable[[DataFrame], DataFrame], schema: str = f"{TICK_SCHEMA}, amount bigint"):
     def run(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
-        hist = _price_stream_history(spark, data_dir, job, depth, rows_per_batch)
-        return _stream_to_files(spark, data_dir, job, rows_per_batch, rule(hist))
+        ticks = tick_stream(spark, data_dir, job, rows_per_batch)
+        prices = ticks.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
+        return run_rule(prices, _base(spark, job, data_dir, rows_per_batch), rule, schema)
 
     run.__name__ = job
     return run
@@ -113,9 +114,11 @@ stream_trend_buys_chunked = _rule_job(
     "stream_trend_buys_chunked", lambda h: trading.trend_buys_from_chunks(windows.complete_chunks(h, 4))
 )
 stream_trend_buys_pattern = _rule_job("stream_trend_buys_pattern", trading.trend_buys_pattern)
-stream_delayed = _rule_job("stream_delayed", lambda h: windows.delayed(h, 3))
-stream_batch_averages = _rule_job("stream_batch_averages", lambda h: windows.tumbling_mean(h, 4))
-stream_sequence_matches = _rule_job("stream_sequence_matches", sequence_matches)
+stream_delayed = _rule_job("stream_delayed", lambda h: windows.delayed(h, 3), TICK_SCHEMA)
+stream_batch_averages = _rule_job("stream_batch_averages", lambda h: windows.tumbling_mean(h, 4), TICK_SCHEMA)
+stream_sequence_matches = _rule_job(
+    "stream_sequence_matches", sequence_matches, "seq bigint, symbol string, a_seq bigint, a double, b double, c double, d double"
+)
 stream_trigger_join = _rule_job(
     "stream_trigger_join",
     lambda h: h.where(F.col("rn") % 4 == 0).select(
@@ -125,6 +128,7 @@ stream_trigger_join = _rule_job(
         F.col("price"),
         F.col("back3.price").alias("delayed_price"),
     ),
+    "seq bigint, symbol string, avg_price double, price double, delayed_price double",
 )
 stream_trend_buys.__doc__ = "Continuous trend-buy rule, join form: each buy appended once."
 stream_trend_buys_chunked.__doc__ = "Continuous chunk form: complete chunks of 4 only (a stream has no end)."
@@ -134,7 +138,7 @@ stream_batch_averages.__doc__ = "Continuous tumbling mean after every fourth tic
 stream_sequence_matches.__doc__ = "Continuous four-step followed-by matches, each emitted once."
 stream_trigger_join.__doc__ = (
     "Continuous trigger join: each four-tick average with the symbol's latest and delayed price, "
-    "read from the same per-symbol state."
+    "read from the same history."
 )
 
 
@@ -186,12 +190,8 @@ def stream_growing_feed(spark: SparkSession, data_dir: str, rows_per_batch: int
     return run_module_on_grown_feed(spark, prices, base, 2, rows_per_batch)
 
 
-def stream_statement_bus_deliveries(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
-    """Continuous event-bus job with the debug rule ``Feed``: each output goes to its topic's subscribers.
-
-    A later run goes on with the events added since.
-    """
-    base = job_dir(spark, "stream_statement_bus_deliveries", f"{data_dir}?rows_per_batch={rows_per_batch}")
+def _stream_bus(spark: SparkSession, data_dir: str, job: str, rows_per_batch: int, feed_topic: str | None) -> DataFrame:
+    base = job_dir(spark, job, f"{data_dir}?rows_per_batch={rows_per_batch}")
     ticks = read_table(spark, data_dir, "ticks").select("seq", F.lit("Price").alias("event_type"), "symbol", "price")
     bus = read_table(spark, data_dir, "bus_events").select("seq", "event_type", "symbol", "price")
     log = extend_landing(spark, ticks.unionByName(bus), f"{base}/landing", rows_per_batch)
@@ -200,12 +200,33 @@ def stream_statement_bus_deliveries(spark: SparkSession, data_dir: str, rows_per
     subscriptions = read_table(spark, data_dir, "subscriptions")
     delivered = run_rule(
         prices.select("seq", "symbol", "price"), base,
-        lambda hist: routing.fan_out(trading.module_outputs(hist, feed_topic="Feed"), subscriptions),
+        lambda hist: routing.fan_out(trading.module_outputs(hist, feed_topic=feed_topic), subscriptions),
         f"{MODULE_SCHEMA}, subscriber string", partition_by="subscriber",
     )
     return delivered.select("subscriber", "topic", "seq", "symbol", "price", "amount")
 
 
+def stream_bus_deliveries(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Continuous event-bus job: admit the merged feed, run the module, deliver per subscriber.
+
+    A later run goes on with the events added since.
+    """
+    return _stream_bus(spark, data_dir, "stream_bus_deliveries", rows_per_batch, None)
+
+
+def stream_statement_bus_deliveries(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """The same job with the debug rule ``Feed``, which republishes every price event."""
+    return _stream_bus(spark, data_dir, "stream_statement_bus_deliveries", rows_per_batch, "Feed")
+
+
+def stream_trend_buys_per_strategy(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Continuous trend-buy rule, once per valid stored strategy; a later run goes on with the ticks added since."""
+    base = job_dir(spark, "stream_trend_buys_per_strategy", f"{data_dir}?rows_per_batch={rows_per_batch}")
+    log = extend_landing(spark, price_rows(read_table(spark, data_dir, "ticks")), f"{base}/landing", rows_per_batch)
+    buys = stream_strategy_buys(read_landing(spark, log, TICK_SCHEMA), read_table(spark, data_dir, "strategies"), base)
+    return buys.select("strategy_id", "seq", "symbol", "price", "amount")
+
+
 def stream_order_messages(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Continuous buyer text sink: one line per trend buy, written as text per micro-batch."""
     job = "stream_order_messages"
@@ -285,26 +306,6 @@ def stream_multi_type_split(spark: SparkSession, data_dir: str, rows_per_batch:
     )
 
 
-def stream_bus_deliveries(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
-    """Continuous event-bus job: admit the merged feed, run the module, deliver per subscriber."""
-    job = "stream_bus_deliveries"
-    base = _base(spark, job, data_dir, rows_per_batch)
-    ticks = read_table(spark, data_dir, "ticks").select(
-        "seq", F.lit("Price").alias("event_type"), "symbol", "price", F.lit(None).cast("long").alias("amount")
-    )
-    bus = read_table(spark, data_dir, "bus_events").select("seq", "event_type", "symbol", "price", "amount")
-    # One feed in arrival order; copies of one event collapse to a single row.
-    landing = build_landing(spark, ticks.unionByName(bus), f"{base}/landing", rows_per_batch, "seq")
-    feed = read_landing(spark, landing, FEED_SCHEMA).where(bus_src.is_declared())
-    prices = feed.where(
-        (F.col("event_type") == "Price") & F.col("symbol").isNotNull() & F.col("price").isNotNull()
-    ).select("seq", "symbol", "price")
-    outputs = trading.module_outputs(history_stream(prices))
-    deliveries = routing.fan_out(outputs, read_table(spark, data_dir, "subscriptions"))
-    written = _stream_to_files(spark, data_dir, job, rows_per_batch, deliveries, partition_by="subscriber")
-    return written.select("subscriber", "topic", "seq", "symbol", "price", "amount")
-
-
 def deliver_each_batch(
     outputs: DataFrame, checkpoint: str, consumer: Callable[[DataFrame, int], None]
 ) -> None:

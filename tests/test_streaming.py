@@ -20,6 +20,7 @@ PAIRS = [
     ("stream_latest_price_upsert", "latest_per_key"),
     ("stream_bus_deliveries", "module_bus_deliveries"),
     ("stream_order_messages", "order_messages"),
+    ("stream_trend_buys_per_strategy", "trend_buys_per_strategy"),
 ]
 
 
