@@ -22,23 +22,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrivalcep.llm.documents import let
+from arrivalcep.operators.positions import with_order_ranges
 
 KMER_WORDS = 5
 #: 2**CELL_BITS tuples in a fingerprint.
 CELL_BITS = 7
-#: Longer stretches without blanks count as one word for each character.
-LONGEST_WORD = 20
+#: Letters of scripts that put no blanks between words; each counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Documents in a range of ids at least, and how many ranges there are at most.
+RANGE_ROWS, MOST_RANGES = 100, 20_000
 #: k-mers in a tuple.
 TUPLE = 2
 
 
 def _kmers(text: Column) -> Column:
     """A hash for each k-mer, in text order."""
-    words = F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != "")
-    is_long = lambda w: F.length(w) > LONGEST_WORD
-    words = let(words, lambda ws: F.when(F.exists(ws, is_long), F.flatten(F.transform(
-        ws, lambda w: F.when(is_long(w), F.regexp_extract_all(w, F.lit("(?s)."), F.lit(0))).otherwise(F.array(w))
-    ))).otherwise(ws))
+    spaced = F.when(F.rlike(text, F.lit(UNSPACED)), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    words = F.filter(F.split(spaced, r"[ \t-\r]+"), lambda w: w != "")
     return let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.when(F.size(h) == 0, F.array().cast("array<bigint>")).otherwise(
         F.transform(
             F.slice(h, 1, F.greatest(F.size(h) - (KMER_WORDS - 1), F.lit(1))),
@@ -118,23 +118,27 @@ def as_text(fingerprint_: Column) -> Column:
     return F.array_join(F.transform(fingerprint_, lambda v: F.lpad(F.lower(F.hex(v)), 16, "0")), "")
 
 
-def next_ids(ids: DataFrame) -> DataFrame:
-    """``ids(id, ...)`` with ``next_id``: the next smaller id, and the largest one behind the smallest.
+def with_next(texts: DataFrame) -> DataFrame:
+    """``id, text, print, next``: each text with its fingerprint, and both of the next smaller id.
 
-    Ids are dealt out by range, so no task sees them all; the step from one
-    range to the next needs one row for each range.
+    Behind the smallest id follows the largest.  Texts are shuffled once, into
+    ranges of ids; from one range to the next only a single row is handed over.
     """
-    ranged = ids.repartitionByRange(F.desc("id")).withColumn("range", F.spark_partition_id()).checkpoint()
-    heads = ranged.groupBy("range").agg(F.max("id").alias("head"))
-    ranges = Window.orderBy("range")
-    behind = heads.select("range", F.coalesce(F.lead("head").over(ranges), F.first("head").over(ranges)).alias("next_head"))
-    within = F.lead("id").over(Window.partitionBy("range").orderBy(F.desc("id")))
-    out = ranged.withColumn("within", within).join(behind, "range").withColumn("next_id", F.coalesce("within", "next_head"))
-    return out.select(*ids.columns, "next_id").checkpoint()
-
-
-def with_swapped_halves(texts: DataFrame, following: DataFrame) -> DataFrame:
-    """``(id, edited)``: each text of ``texts(id, text)`` with its last half replaced by the next text's beginning."""
-    pieces = texts.join(following.select(F.col("next_id").alias("id"), F.col("id").alias("to"), "half"), "id")
-    pieces = pieces.select(F.col("to").alias("id"), "half", F.expr("substring(text, 1, half)").alias("piece"))
-    return texts.join(pieces, "id").select("id", F.expr("concat(substring(text, 1, length(text) - half), piece)").alias("edited"))
+    size = max(RANGE_ROWS, texts.count() // MOST_RANGES)
+    ranged = with_order_ranges(texts, [], "id", size).withColumnRenamed("_cb", "range").repartition("range")
+    printed = lambda rows: rows.select("range", "id", "text", fingerprint(F.col("text")).alias("print"))
+    heads = printed(ranged.groupBy("range").agg(F.max_by(F.struct("id", "text"), "id").alias("head")).select("range", "head.*"))
+    falling = Window.orderBy(F.desc("range"))
+    after = heads.select("range", F.coalesce(F.lead("range").over(falling), F.first("range").over(falling)).alias("next_range"))
+    row = F.struct("id", "text", "print")
+    behind = after.join(heads.select(F.col("range").alias("next_range"), row.alias("head")), "next_range").drop("next_range")
+    within = F.lead(row).over(Window.partitionBy("range").orderBy(F.desc("id")))
+    return printed(ranged).withColumn("within", within).join(behind, "range").select(
+        "id", "text", "print", F.coalesce("within", "head").alias("next")
+    )
+
+
+def swapped_half(text: Column, following: Column) -> Column:
+    """``text`` with its last half replaced by the beginning of ``following``."""
+    half = F.floor(F.length(text) / 2).cast("int")
+    return F.concat(F.substring(text, F.lit(1), F.length(text) - half), F.substring(following, F.lit(1), half))

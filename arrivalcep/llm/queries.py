@@ -54,16 +54,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def edit_sensitive_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, whose last half is the next document's beginning."""
-    texts = texts_of(read_table(spark, folder, "documents"))
-    prints = texts.select("id", F.length("text").cast("long").alias("n_chars"), fingerprints.fingerprint(F.col("text")).alias("print"))
-    prints = prints.checkpoint()
-    following = fingerprints.next_ids(prints.select("id", F.expr("cast(n_chars div 2 as int)").alias("half")))
-    edited = fingerprints.with_swapped_halves(texts, following).select(
-        "id", F.sha2("edited", 256).alias("edited_sha256"), fingerprints.fingerprint(F.col("edited")).alias("edited_print")
+    pairs = fingerprints.with_next(texts_of(read_table(spark, folder, "documents")))
+    edited = pairs.withColumn("edited", fingerprints.swapped_half(F.col("text"), F.col("next.text")))
+    printed = edited.select(
+        "id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "print",
+        F.col("next.print").alias("next_print"), fingerprints.fingerprint(F.col("edited")).alias("edited_print"),
     )
-    next_print = prints.select(F.col("id").alias("next_id"), F.col("print").alias("next_print"))
-    joined = prints.join(following.select("id", "next_id"), "id").join(next_print, "next_id").join(edited, "id")
-    return joined.select(
+    return printed.select(
         F.col("id").alias("doc_id"), "n_chars", "edited_sha256", fingerprints.as_text(F.col("print")).alias("fingerprint"),
         fingerprints.as_text(F.col("edited_print")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),

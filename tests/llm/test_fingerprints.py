@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from arrivalcep.llm import fingerprints
@@ -50,12 +51,21 @@ def test_odd_texts(spark):
     assert len(found[5]) > 16  # repeated k-mers are told apart by their number
 
 
-def test_next_ids_and_swapped_halves(spark):
-    texts = {i * i: c * n for i, (c, n) in enumerate([("a", 9), ("é", 4), ("c", 1), ("", 0), ("e", 7), ("f", 20)])}
-    df = spark.createDataFrame(list(texts.items()), "id long, text string").repartition(4)
-    following = fingerprints.next_ids(df.select("id", F.expr("cast(length(text) div 2 as int)").alias("half")))
-    order = sorted(texts, reverse=True)
-    after = dict(zip(order, order[1:] + order[:1], strict=True))
-    assert {r.id: r.next_id for r in following.collect()} == after
-    edited = {r.id: r.edited for r in fingerprints.with_swapped_halves(df, following).collect()}
-    assert edited == {i: t[: len(t) - len(t) // 2] + texts[after[i]][: len(t) // 2] for i, t in texts.items()}
+def test_long_words_stay_whole_and_only_unspaced_scripts_are_cut(spark):
+    one, long_word, thai = [r.p for r in prints(spark, ["one", "x" * 21, "ภาษาไทยไม่มีช่องว่าง"]).orderBy("id").collect()]
+    assert len(one) == len(long_word) == 1 and len(thai) > 1
+
+
+@pytest.mark.parametrize("rows", [1, 3, 100])
+def test_next_texts_and_swapped_halves(spark, monkeypatch, rows):
+    monkeypatch.setattr(fingerprints, "RANGE_ROWS", rows)
+    texts = {i * i: c * n for i, (c, n) in enumerate([("a", 9), ("é", 4), ("c", 1), ("", 0), ("e", 7), ("f", 20), ("g ", 9)])}
+    for some in (texts, {5: "only one"}, {}):
+        df = spark.createDataFrame(list(some.items()), "id long, text string").repartition(4)
+        order = sorted(some, reverse=True)
+        after = dict(zip(order, order[1:] + order[:1], strict=True))
+        edited = fingerprints.swapped_half(F.col("text"), F.col("next.text"))
+        found = {r.id: r for r in fingerprints.with_next(df).withColumn("edited", edited).collect()}
+        assert {i: r.next.id for i, r in found.items()} == after
+        assert {i: r.edited for i, r in found.items()} == {i: t[: len(t) - len(t) // 2] + some[after[i]][: len(t) // 2] for i, t in some.items()}
+        assert all(found[after[i]].print == r.next.print for i, r in found.items())
