@@ -5,7 +5,8 @@ word shingles.  Items are partitioned by size, and each keeps its smallest
 shingle hashes, its MinHash values.  A partition keeps so many that a document
 which contains an item must hold one of them: of n shingles, all but
 ``percent`` n, and one more.  So the search misses nothing, however long the
-document.  Every hit is then verified with the item's whole shingle set.
+document.  Every hit is then verified with the item's whole shingle set.  Items
+with fewer words than a shingle are looked up among shingles of their own length.
 
 Documents are read where they are; only the items travel, in blocks of
 bounded size, with one pass over the documents for each block.
@@ -85,20 +86,24 @@ def item_matchers(benchmark: DataFrame, shingle_words: int, percent: int, id_col
     blocks = 1 + size // BLOCK_BYTES
     for block in range(blocks):
         table = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).orderBy("id").toArrow()
-        sets = list(shingle_sets(table["text"], shingle_words)) if len(table) else []
-        index = spark.sparkContext.broadcast(ItemIndex(table["id"].to_pylist(), sets, percent))
-        yield _matcher(index, shingle_words)
+        words = np.diff(word_hashes(*utf8_of(table["text"]))[1]) if len(table) else np.zeros(0, np.int64)
+        lengths, indexes = np.minimum(words, shingle_words), {}
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            own = table.take(np.flatnonzero(lengths == length))
+            indexes[length] = ItemIndex(own["id"].to_pylist(), list(shingle_sets(own["text"], length)), percent)
+        yield _matcher(spark.sparkContext.broadcast(indexes))
 
 
-def _matcher(index, shingle_words: int):
+def _matcher(indexes):
     item = pa.struct([("item_id", pa.int64()), ("n_shingles", pa.int32()), ("n_shared", pa.int32())])
 
     @F.arrow_udf("array<struct<item_id: long, n_shingles: int, n_shared: int>>")
     def contained(texts: pa.Array) -> pa.Array:
         rows = []
         for part in in_parts(texts):
-            found = index.value.search(*shingle_hashes(*word_hashes(*utf8_of(part)), shingle_words))
-            rows += [[dict(zip(item.names, m, strict=True)) for m in found.get(t, ())] for t in range(len(part))]
+            words = word_hashes(*utf8_of(part))
+            found = [index.search(*shingle_hashes(*words, length)) for length, index in indexes.value.items()]
+            rows += [[dict(zip(item.names, m, strict=True)) for f in found for m in f.get(t, ())] for t in range(len(part))]
         return pa.array(rows, pa.list_(item))
 
     return contained

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,9 +93,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates for personal data and secrets.
 
-    ``SURROGATE_KEY`` holds the secret; without it a key for trials is used.
+    ``SURROGATE_KEY`` holds the secret; without it each run draws a key of its own.
     """
-    secret = os.environ.get("SURROGATE_KEY", "key for trials").encode()
+    secret = os.environ.get("SURROGATE_KEY", "").encode() or secrets.token_bytes(32)
     return surrogates.with_surrogates(read_table(spark, folder, "documents"), secret).withColumnRenamed("id", "doc_id")
 
 

@@ -1,8 +1,9 @@
 """Replace personal data and secrets by keyed surrogates of the same kind.
 
 Detected values (mail addresses, phone and card numbers, IP addresses, bank
-accounts, access tokens, and names behind a title) are replaced by made-up ones
-that a secret key derives from them.  So a value gets the same surrogate in all
+accounts, access tokens, and names behind a title or an introduction, with all
+their later mentions in the text) are replaced by made-up ones that a secret key
+derives from them.  So a value gets the same surrogate in all
 documents, which keeps references to one person intact, and nobody without the
 key can recompute it.  A surrogate keeps the value's format and script; a given
 name keeps its gender, a card number its check digit.
@@ -11,7 +12,9 @@ Two values must not share a surrogate, and no surrogate may be a value that
 occurs.  All distinct values are checked for this; those that collide get their
 next surrogate until none does.  Given names are checked alike, whatever gender
 a title tells, so two people with one surname stay two.  They come from a list
-at first, and are made of syllables when the listed ones are taken.
+at first, and are made of syllables when the listed ones are taken.  Mail
+addresses grow longer then; if another kind has no free surrogate left, that is
+an error.
 
 Odd input: null and empty texts come back as empty texts without entities; rows
 without an id are left out; repeated ids count once.
@@ -48,6 +51,12 @@ TITLES = {
     "Madame": "f", "Mme": "f", "Señor": "m", "Señora": "f", "Sr": "m", "Sra": "f", "господин": "m", "госпожа": "f",
 }
 NAME = re.compile(rf"(?<!\w)({'|'.join(TITLES)})\.? ([^\W\d_]+)(?: ([^\W\d_]+))?")
+#: A name that a text introduces without a title.
+INTRODUCED = re.compile(
+    r"(?<!\w)(?:[Mm]y name is|[Mm]ein Name ist|[Ii]ch hei(?:ß|ss)e|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут) ([^\W\d_]+)(?: ([^\W\d_]+))?"
+)
+#: Shorter names are replaced where they are introduced only: they may be words.
+SHORTEST_MENTION = 3
 #: Given names to choose from, by script and gender.
 GIVEN = {
     ("LATIN", "f"): ("Alice", "Clara", "Elena", "Emma", "Hanna", "Irene", "Julia", "Laura", "Marta", "Nina", "Paula", "Vera"),
@@ -55,8 +64,8 @@ GIVEN = {
     ("CYRILLIC", "f"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Юлия"),
     ("CYRILLIC", "m"): ("Антон", "Борис", "Виктор", "Иван", "Лев", "Максим", "Олег", "Павел"),
 }
-#: Attempts to find a free given name in the list.
-LISTED_ATTEMPTS = 3
+#: Attempts to find a free given name in the list, and to find any free surrogate.
+LISTED_ATTEMPTS, MOST_ATTEMPTS = 3, 100
 #: Lower-case letters by script: consonants, then vowels.
 LETTERS = {"LATIN": ("bdfghklmnprstvz", "aeiou"), "CYRILLIC": ("бвгдзклмнпрст", "аеиоу"), "GREEK": ("βγδζκλμνπρστ", "αεηιου")}
 
@@ -101,6 +110,19 @@ def detect(text: str) -> list[Entity]:
             if len(names) == 2:
                 add(*m.span(2), "given-" + (TITLES[m[1]] or "u"))
             add(*m.span(names[-1]), "surname")
+    for m in INTRODUCED.finditer(text):
+        if m[1][0].isupper():
+            add(*m.span(1), "given-u")
+            if m[2] and m[2][0].isupper():
+                add(*m.span(2), "surname")
+    named = {e.value: e.kind for e in reversed(found) if e.kind.startswith(("given", "surname")) and len(e.value) >= SHORTEST_MENTION}
+    for name, kind in named.items():
+        at = text.find(name)
+        while at >= 0:
+            end = at + len(name)
+            if not re.match(r"\w", text[end : end + 1]) and not re.match(r"\w", text[max(at - 1, 0) : at]):
+                add(at, end, kind)
+            at = text.find(name, end)
     return sorted(found, key=lambda e: e.start)
 
 
@@ -135,6 +157,8 @@ def surrogate(entity: Entity, secret: bytes, attempt: int = 0) -> str:
         letters = [pick((hard, soft)[k % 2]) if hard else pick([chr(c) for c in range(ord(x) & ~63, ord(x) | 63) if chr(c).isalpha()]) for k, x in enumerate(longer)]
         word = "".join(letters)
         return word.upper() if value.isupper() and len(value) > 1 else word.capitalize()
+    if kind == "mail":
+        value = value[0] * (attempt // 4) + value  # so that short addresses never run out
     keep = value.rfind(".") if kind == "mail" else len(value)  # a mail address keeps its last label
     start = {"token": len(re.match(r"AKIA|gh._|sk-|", value)[0]), "account": 2}.get(kind, 0)
     if kind == "phone" and value.startswith("+"):
@@ -180,7 +204,7 @@ def attempts_needed(values: DataFrame, secret: bytes) -> DataFrame:
     schema = "key string, kind string, value string, attempt int, stand_in string"
     tried = map_batches(values.withColumn("attempt", F.lit(0)), stand_ins, schema).checkpoint()
     originals = values.select(F.regexp_replace("key", "^given-.", "given").alias("stand_in"))
-    while True:
+    for _ in range(MOST_ATTEMPTS):
         keepers = tried.groupBy("stand_in").agg(F.min(F.struct("attempt", "key")).alias("keeper"), F.count("*").alias("n"))
         shared = tried.join(keepers.where("n > 1"), "stand_in").where("key <> keeper.key").select("key")
         clash = shared.unionByName(tried.join(originals, "stand_in", "left_semi").select("key")).distinct().checkpoint()
@@ -188,6 +212,7 @@ def attempts_needed(values: DataFrame, secret: bytes) -> DataFrame:
             return tried.where("attempt > 0").select("key", "attempt")
         again = tried.join(clash, "key").withColumn("attempt", F.col("attempt") + 1).drop("stand_in")
         tried = tried.join(clash, "key", "left_anti").unionByName(map_batches(again, stand_ins, schema)).checkpoint()
+    raise RuntimeError(f"no free surrogate for {clash.count()} values after {MOST_ATTEMPTS} attempts")
 
 
 def with_surrogates(docs: DataFrame, secret: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
