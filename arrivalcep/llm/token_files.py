@@ -35,6 +35,8 @@ from arrivalcep.llm.vocabularies import byte_level, shared_file
 
 #: Ids that a reading task hands on at once, if no document has more.
 SLAB = 1 << 20
+#: As in ``vocabularies``; a task that encodes with one vocabulary has room for more words.
+REMEMBERED = 6_000_000
 PARTS = "part string, id_bytes int, first_id long, n_docs long, n_ids long, base long"
 
 
@@ -64,7 +66,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     content = shared_file(spark, tokenizer_file)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level(content.value)
+        encoder = byte_level(content.value, remembered=REMEMBERED)
         kind = "<u2" if max(len(encoder.spelled) - 1, end_id) < 1 << 16 else "<u4"
         end, (store, root), name = np.array([end_id], kind).tobytes(), _store(folder), f"part-{uuid.uuid4().hex}"
         found, sizes = [], [np.zeros(1, np.int64)]

@@ -36,8 +36,8 @@ class WordEncoder:
     id, and ``lead`` is what ``encode`` needs before a word that follows a space.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], spelled: list[bytes], lead: str):
-        self._encode, self.spelled, self._lead = encode, spelled, lead
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], spelled: list[bytes], lead: str, remembered: int = REMEMBERED):
+        self._encode, self.spelled, self._lead, self._remembered = encode, spelled, lead, remembered
         self.sizes = np.array([len(s) for s in spelled])
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -54,7 +54,7 @@ class WordEncoder:
             words = SAFE_CUT.split(text)
             edges = {w: self._one(w) for w in {words[0], words[-1]} if _has_blank_edge(w)}
             new = set(words).difference(self._known, edges)
-        if new and self._size > REMEMBERED:
+        if new and self._size > self._remembered:
             self._older, self._known, self._size = self._known, {}, 0
             self._changed = {w for w in self._changed if w in self._older}
             new = set(words).difference(edges)
@@ -113,7 +113,7 @@ def shared_file(spark: SparkSession, path: str) -> Broadcast:
 
 
 @cache
-def byte_level(content: bytes, plain_specials: bool = False) -> WordEncoder:
+def byte_level(content: bytes, plain_specials: bool = False, remembered: int = REMEMBERED) -> WordEncoder:
     """A byte-level vocabulary.  ``plain_specials``: names of special tokens in a text are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
     library = Tokenizer.from_str(content.decode())
@@ -126,7 +126,7 @@ def byte_level(content: bytes, plain_specials: bool = False) -> WordEncoder:
     for token, i in vocabulary.items():
         spelled[i] = token.encode() if token in added else bytes(letters[c] for c in token)
     return WordEncoder(
-        lambda texts: [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)], spelled, " "
+        lambda texts: [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)], spelled, " ", remembered
     )
 
 
