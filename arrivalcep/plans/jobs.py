@@ -389,13 +389,20 @@ def actor_module_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.select(listener.alias("listener"), "topic", "seq", "symbol", "price", "amount")
 
 
+def _write_lines(spark: SparkSession, lines: DataFrame, job: str, data_dir: str) -> DataFrame:
+    """Write the ``line`` of each row as text; return the rows as they were written."""
+    out = run_dir(spark, job, data_dir)
+    lines.write.parquet(f"{out}/rows")
+    written = spark.read.schema(lines.schema).parquet(f"{out}/rows")
+    written.select("line").write.text(f"{out}/lines")
+    return written
+
+
 def order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer's text sink: one line per trend buy, written as text."""
-    out = f"{run_dir(spark, 'order_messages', data_dir)}/lines"
     buys = trading.trend_buys(_history(spark, data_dir))
     lines = buys.select("seq", order_line("amount", "symbol", "price").alias("line"))
-    lines.select("line").write.text(out)
-    return lines
+    return _write_lines(spark, lines, "order_messages", data_dir)
 
 
 def debug_line(topic: str = "topic") -> "F.Column":
@@ -409,13 +416,11 @@ def debug_line(topic: str = "topic") -> "F.Column":
 
 def debugger_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debugger's text sink on the statement bus: one line per event it receives."""
-    out = f"{run_dir(spark, 'debugger_messages', data_dir)}/lines"
     outputs = _bus_module_outputs(spark, data_dir, feed=True)
     subs = read_table(spark, data_dir, "subscriptions").where(F.col("subscriber") == DEBUGGER)
     received = routing.fan_out(outputs, subs)
     lines = received.select("topic", "seq", debug_line().alias("line"))
-    lines.select("line").write.text(out)
-    return lines
+    return _write_lines(spark, lines, "debugger_messages", data_dir)
 
 
 def derived_buy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
