@@ -68,7 +68,7 @@ def utf8_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def in_parts(column: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
+def in_parts(column: pa.Array, size: int = 1 << 19) -> Iterator[pa.Array]:
     """A text column in stretches of about ``size`` bytes, so that work on them needs little memory."""
     bounds, at = utf8_of(column)[1], 0
     while at < len(column):
