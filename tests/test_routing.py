@@ -46,7 +46,7 @@ def test_admission_is_exact(spark):
 
 
 def test_module_bus(spark):
-    # Made-up subscriber names and topics.
+    # Subscribers and topics of the same published example as the prices.
     subs = [("buyer", "Buy"), ("debugger", "Feed"), ("debugger", "Delayed"), ("debugger", "Averages")]
     got = module_run(spark, subs)
     assert count_by(got) == [("buyer", "Buy", 1), ("debugger", "Averages", 1), ("debugger", "Delayed", 1)]

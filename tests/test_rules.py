@@ -9,7 +9,7 @@ from arrivalcep.operators import windows
 from arrivalcep.plans import trading
 
 SCHEMA = "seq bigint, symbol string, price double"
-# Six made-up prices for two symbols; window 4 yields one buy of BP at 7.67.
+# Six prices for two symbols, from a published trading example; window 4 yields one buy of BP at 7.67.
 SAMPLE = [(1, "BP", 7.61), (2, "RDSA", 2101.0), (3, "RDSA", 2209.0), (4, "BP", 7.66), (5, "BP", 7.64), (6, "BP", 7.67)]
 
 

@@ -55,7 +55,7 @@ def test_multi_type_split(spark, small):
 
 
 def test_cut_at_every_position(spark, tmp_path):
-    # A small made-up feed: interleaved symbols, a NaN, copies, a late copy and short keys.
+    # The published example's prices, continued with made-up ones: interleaved symbols, a NaN, copies, a late copy and short keys.
     rows = [
         (1, "BP", 7.61), (2, "RDSA", 2101.0), (3, "RDSA", 2209.0), (4, "BP", 7.66), (5, "BP", 7.64),
         (6, "BP", 7.67), (7, "X", 1.0), (7, "X", 1.0), (8, "RDSA", 2300.0), (9, "X", float("nan")),
