@@ -2,8 +2,10 @@
 
 1. *Families.*  Sets are put into bands by size, and each set is cut into
    slices by the upper bits of its hashes.  Two sets that are similar enough
-   differ in fewer hashes than a band has slices, so they agree on a slice.
-   Texts that share a slice belong to one family; only they can be linked.
+   differ in fewer hashes than one of them has slices, so they agree on a slice.
+   The few sets with too few slices for that also show their smallest hashes,
+   of which two such sets share one.  Texts that share a slice or a shown hash
+   belong to one family; only they can be linked.
 2. *Tiles.*  A family is compared as a whole while it is small.  A larger one
    is dealt into blocks by size band, and each tile holds two blocks of one
    band or of neighbouring bands, which are all that can be linked.
@@ -46,12 +48,13 @@ BLOCK_HASHES = 2_000_000
 def slicing(percent: int) -> tuple[float, int]:
     """How many slices a set needs for each hash, and how many hashes a slice needs to count.
 
-    Sets of size n at this similarity differ in 2(1-t)/(1+t) n hashes at most,
-    so that many slices at most differ.  More slices than that have to count, at
-    both ends of a band.  The more hashes a slice needs, the fewer texts agree
-    on one just because they share a common phrase.
+    A set of size n differs from a similar one in (1-t)/t n hashes at most, so
+    that many slices at most differ.  More slices than that should count, at
+    both ends of a band; ``slice_keys`` sees to sets where fewer do.  The more
+    hashes a slice needs, the fewer texts agree on one just because they share
+    a common phrase.
     """
-    differ = 1.03 * 2 * (100 - percent) / (100 + percent)
+    differ = 1.03 * (100 - percent) / percent
     for least in (3, 2, 1):
         for load in np.arange(12, 0.2, -0.05):
             counting = [1 - math.exp(-x) * sum(x**k / math.factorial(k) for k in range(least)) for x in (load, load / 2)]
@@ -66,18 +69,26 @@ def band_of(size: int) -> int:
 
 
 def slice_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each slice of a sorted set, in its band and in the next one if partners can be there."""
+    """Keys of a sorted set, in its band and in the next one if partners can be there.
+
+    Two similar sets have a key in common.  Either one of them has more slices
+    than hashes in which they can differ, or both show their smallest hashes.
+    """
     size, (density, least) = len(hashes), slicing(percent)
     own, out = band_of(size), [np.zeros(0, np.uint64)]
+    smallest = hashes[: size - -(-percent * size // 100) + 1]
     for band in range(own, band_of(size * 100 // percent) + 1) if size else ():
-        if band == 0:  # similar small sets share one of their first few hashes
-            out.append(mix(hashes[: size - -(-percent * size // 100) + 1] + np.uint64(1)))
+        if band == 0:
+            out.append(mix(smallest + np.uint64(1)))
             continue
         slices = math.ceil(SMALL * 2**band * density) + SPARE_SLICES
         part = ((hashes >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         content = mix(np.add.reduceat(mix(hashes), first) + mix(part[first] + np.uint64(band << 32)))
-        out.append(content[np.diff(np.append(first, size)) >= (min(least, 2) if band == 1 else least)])
+        content = content[np.diff(np.append(first, size)) >= (min(least, 2) if band == 1 else least)]
+        out.append(content)
+        if percent * len(content) <= (100 - percent) * size:
+            out.append(mix(smallest + np.uint64(band + 1)))
     return np.concatenate(out)
 
 

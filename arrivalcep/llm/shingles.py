@@ -1,8 +1,10 @@
 """64-bit hashes of words and of word shingles, computed for whole batches with numpy.
 
 Words are runs of bytes other than the six ASCII blanks; A-Z count as a-z.
-A word's hash is a polynomial of its bytes, read off a running sum, so a
-batch needs no loop over words.
+A word's hash joins two polynomials of its bytes, each read off a running sum,
+so a batch needs no loop over words.  They are taken modulo a prime: modulo a
+power of two, long words that only swap two letters in a certain pattern have
+equal hashes in every base.
 """
 
 from __future__ import annotations
@@ -17,6 +19,9 @@ from arrivalcep.llm.documents import in_parts, utf8_of
 
 BLANKS = b" \t\n\v\f\r"
 BASE = 0x9E3779B97F4A7C15
+#: The prime and the two bases of the hashes of words.
+PRIME = (1 << 31) - 1
+WORD_BASES = (1_013_904_242, 528_734_635)
 #: Bytes hashed in one step; it bounds memory, not the length of a text.
 SLAB = 1 << 20
 
@@ -30,10 +35,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 @cache
 def byte_values() -> np.ndarray:
-    """A random-looking value for each byte, the same for both cases of a letter."""
-    lower = np.arange(256, dtype=np.uint64)
+    """A value above 0 for each byte, the same for both cases of a letter."""
+    lower = np.arange(1, 257, dtype=np.uint64)
     lower[65:91] += np.uint64(32)
-    return mix(lower + np.uint64(1))
+    return lower
 
 
 @cache
@@ -54,8 +59,23 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def _powers_for(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return powers(max(SLAB, 1 << (n - 1).bit_length()))
+@cache
+def _prime_powers(base: int, n: int) -> np.ndarray:
+    """``base**i`` modulo ``PRIME`` for ``i < n``, where ``n`` is a power of two."""
+    out = np.ones(1, np.uint64)
+    while len(out) < n:
+        out = np.concatenate([out, out * np.uint64(pow(base, len(out), PRIME)) % np.uint64(PRIME)])
+    return out.astype(np.uint32)
+
+
+def _polynomials(letters: np.ndarray, first: np.ndarray, last: np.ndarray, base: int) -> np.ndarray:
+    """For each word from ``first`` to ``last``, the polynomial of its letters modulo ``PRIME``."""
+    n, prime = max(SLAB, 1 << (len(letters) - 1).bit_length()), np.uint64(PRIME)
+    total = letters * _prime_powers(base, n)[: len(letters)]
+    total = (total & prime) + (total >> np.uint64(31))  # the same modulo the prime, and small enough to sum
+    np.cumsum(total, out=total)
+    before = np.where(first > 0, total[first - 1], np.uint64(0))
+    return (total[last] - before) % prime * _prime_powers(pow(base, -1, PRIME), n)[first] % prime
 
 
 def _cuts(blank: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -92,12 +112,9 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
         end = solid
         end[:-1] &= ~solid[1:] | breaks[1:-1]
         first, last = np.flatnonzero(begin), np.flatnonzero(end)
-        up, down = _powers_for(b - a)
-        total = byte_values()[data[a:b]]
-        total *= up[: b - a]
-        np.cumsum(total, out=total)
-        before = np.where(first > 0, total[first - 1], np.uint64(0))
-        hashes.append(mix((total[last] - before) * down[first]))
+        letters = byte_values()[data[a:b]]
+        one, two = (_polynomials(letters, first, last, base) for base in WORD_BASES)
+        hashes.append(mix(one << np.uint64(31) | two))
         starts.append(first + a)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
 

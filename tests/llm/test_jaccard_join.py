@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from arrivalcep.llm import jaccard_join
@@ -68,3 +69,23 @@ def test_empty_table_repeated_ids_and_clashing_columns(spark):
     rows = [(1, "a b c d e f", 0, "x"), (1, "a b c d e f", 0, "x"), (2, "a b c d e f", 1, "y"), (None, "a b c d e f", 1, "z")]
     df = spark.createDataFrame(rows, "doc_id long, text string, id long, component string")
     assert sorted(map(tuple, jaccard_join.similar_groups(df).collect())) == [(1, 2, 1), (2, 2, 1)]
+
+
+def test_long_words_of_two_letters_stay_apart(spark):
+    # Every hash modulo a power of two takes this word and its mirror image for equal.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    docs = [(1, word), (2, word.translate(str.maketrans("ab", "ba"))), (3, word.upper())]
+    assert groups(spark, docs) == {(1, 1, 1), (2, 1, 2), (3, 1, 1)}
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_sets_that_are_just_similar_enough_share_a_key(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(4000):
+        size = int(rng.integers(1, 420))
+        more = int(rng.integers(0, size * (100 - percent) // percent + 1))
+        changed = (100 * size - percent * (size + more)) // (100 + percent)
+        hashes = rng.integers(0, 2**64, size + more + changed, dtype=np.uint64)
+        one, two = np.sort(hashes[:size]), np.sort(hashes[changed:])
+        assert 100 * (size - changed) >= percent * len(hashes)
+        assert np.intersect1d(jaccard_join.slice_keys(one, percent), jaccard_join.slice_keys(two, percent)).size
