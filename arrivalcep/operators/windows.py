@@ -12,12 +12,13 @@ Windows count rows, not time: ``F.window`` does not apply.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrivalcep.functions.columns import array_left_sum, left_sum
+from arrivalcep.operators.positions import RUNNING
 
 
 def _need(hist: DataFrame, depth: int) -> None:
@@ -214,3 +215,45 @@ def tumbling_means(
 def complete_windows(sums: DataFrame) -> DataFrame:
     """The rows of ``window_sums`` that complete a window, with its ``mean``."""
     return sums.where(F.col("rn") % F.col("window_size") == 0).withColumn("mean", F.col("sum") / F.col("window_size").cast("double"))
+
+
+#: Consecutive rows of a key that one group of a large sliding window holds, at least.
+SLIDING_ROWS = 1_000_000
+
+
+def sliding_totals(
+    numbered: DataFrame, n: int, totals: Mapping[str, tuple[str, str]], keys: Sequence[str] = ("symbol",), group_rows: int = SLIDING_ROWS
+) -> DataFrame:
+    """``numbered`` with aggregates of each row's sliding window: the last ``n`` rows of its key, itself included.
+
+    ``numbered`` holds rows with their position ``rn``; ``totals`` maps a new
+    column to a kind (``sum``, ``min`` or ``max``) and the column it is taken
+    of, as for ``running``.  Nulls count for nothing.
+
+    A key is cut into groups of consecutive rows, and the last ``n - 1`` rows of
+    each are copied into the next one, so a hot key is spread over many tasks.
+    A window is the end of one block of ``n`` rows and the beginning of the next.
+    Running values from both sides of each block give these, so the work for a
+    row doesn't grow with ``n``.
+    """
+    if n < 1:
+        raise ValueError("a window holds at least one row")
+    keys, size = list(keys), n * max(1, group_rows // n)
+    at = F.col("rn") - 1
+    own = F.expr(f"(rn - 1) div {size}")
+    groups = F.when(at % size > size - n, F.array(own, own + 1)).otherwise(F.array(own))
+    spread = numbered.withColumn("_group", F.explode(groups)).repartition(*keys, "_group").withColumn("_block", F.expr(f"(rn - 1) div {n}"))
+    block = Window.partitionBy(*keys, "_group", "_block")
+    so_far = block.orderBy("rn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    to_end = block.orderBy(F.desc("rn")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sides = spread.select(
+        "*", *[RUNNING[kind][0](c).over(w).alias(f"_{side}_{name}") for name, (kind, c) in totals.items() for side, w in (("head", so_far), ("tail", to_end))]
+    )
+    group = Window.partitionBy(*keys, "_group").orderBy("rn")
+    before = sides.select("*", *[F.lag(f"_tail_{name}", n - 1).over(group).alias(f"_before_{name}") for name in totals])
+    values = []
+    for name, (kind, _) in totals.items():
+        # The last row of a block has its window in that block alone.
+        head, tail = F.col(f"_head_{name}"), F.when(at % n != n - 1, F.col(f"_before_{name}"))
+        values.append(F.coalesce(RUNNING[kind][1](head, tail), head, tail).alias(name))
+    return before.where(F.col("_group") == own).select(*numbered.columns, *values)
