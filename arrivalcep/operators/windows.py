@@ -130,6 +130,16 @@ def window_endpoints(hist: DataFrame, n: int, keys: Sequence[str] = ("symbol",),
     )
 
 
+def recent_rows(df: DataFrame, n: int, keys: Sequence[str] = ("symbol",), order: str = "seq") -> DataFrame:
+    """The last ``n`` events of each key; copies (equal key and ``order``) count once.
+
+    Each task cuts its own rows to those that can be among them before they are
+    shuffled, so a hot key costs no more than others.
+    """
+    falling = Window.partitionBy(*keys).orderBy(F.desc(order))
+    return df.withColumn("_k", F.dense_rank().over(falling)).where(F.col("_k") <= n).drop("_k").dropDuplicates([*keys, order])
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str] = ("symbol",), order: str = "seq", values: Sequence[str] = ("price",)) -> DataFrame:
     """The row with the highest ``order`` of each key (a new row replaces the previous one).
 

@@ -203,12 +203,16 @@ def chunk_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest price joined with the latest delayed price of each symbol."""
-    prices = _prices(spark, data_dir)
-    latest_price = windows.latest_per_key(prices)
-    delayed = windows.delayed(trading.price_history(prices), 3)
-    latest_delayed = windows.latest_per_key(delayed).select("symbol", F.col("price").alias("delayed_price"))
-    return joins.latest_join(latest_price, latest_delayed, ["symbol"]).select("symbol", "seq", "price", "delayed_price")
+    """Latest price joined with the latest delayed price of each symbol.
+
+    Both are among the symbol's last four prices, so only these are shuffled, and
+    the join is a lookup among them.  ``joins.latest_join`` joins any two such views.
+    """
+    recent = windows.recent_rows(_prices(spark, data_dir), 4)
+    last_four = recent.groupBy("symbol").agg(F.array_sort(F.collect_list(F.struct("seq", "price"))).alias("last"))
+    return last_four.where(F.size("last") == 4).select(
+        "symbol", F.col("last")[3]["seq"].alias("seq"), F.col("last")[3]["price"].alias("price"), F.col("last")[0]["price"].alias("delayed_price")
+    )
 
 
 def trigger_join(spark: SparkSession, data_dir: str) -> DataFrame:

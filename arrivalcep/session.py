@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 PACKAGE_FOLDER = "arrivalcep"
 #: Version of what jobs keep between runs (landings, stream state, sinks).
 #: Raise it when that layout changes, so no run resumes from an older layout.
-STORAGE_LAYOUT = 4
+STORAGE_LAYOUT = 5
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -83,6 +83,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def publish(spark: SparkSession, written: str, target: str) -> None:
+    """Give a written folder its final name, unless an earlier attempt already has it."""
+    if not path_exists(spark, target):
+        make_folder(spark, target.rsplit("/", 1)[0])
+        move_file(spark, written, target)
+
+
 def move_file(spark: SparkSession, path: str, target: str) -> None:
     """Give a file its final name; other readers see all of it or nothing."""
     p, fs = _fs(spark, path)

@@ -61,11 +61,19 @@ def last_rows(hist: DataFrame, keys: Sequence[str], columns: Sequence[str], n: i
 Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame, DataFrame]]
 
 
-def run_batches(events: DataFrame, base: str, step: Step, schema: str, partition_by: str | None = None) -> DataFrame:
+#: Gets the output of a micro-batch as it was written, and the batch's id.
+Consumer = Callable[[DataFrame, int], None]
+
+
+def run_batches(
+    events: DataFrame, base: str, step: Step, schema: str, partition_by: str | None = None, consumer: Consumer | None = None
+) -> DataFrame:
     """Run ``step`` on a stream until all that is there is processed; return all output so far.
 
     ``schema`` describes the output.  A later call with the same ``base`` goes
-    on where this one ended.
+    on where this one ended.  ``consumer`` is called after each micro-batch; a
+    retried one comes again with the same id and rows, so what a consumer keeps
+    under that id, it keeps once.
     """
     spark = events.sparkSession
     kept, out = f"{base}/carried", f"{base}/out"
@@ -79,9 +87,12 @@ def run_batches(events: DataFrame, base: str, step: Step, schema: str, partition
         try:
             left.write.parquet(new_attempt(kept, BATCH, batch_id))
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-            writer.parquet(new_attempt(out, BATCH, batch_id))
+            written = new_attempt(out, BATCH, batch_id)
+            writer.parquet(written)
         finally:
             common.unpersist()
+        if consumer:
+            consumer(spark.read.schema(rows.schema).parquet(written), batch_id)
 
     query = events.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True)
     query.start().awaitTermination()
@@ -99,6 +110,7 @@ def run_rule(
     carry: Sequence[str] = ("price",),
     partition_by: str | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    consumer: Consumer | None = None,
 ) -> DataFrame:
     """``run_batches`` with a ``rule`` that gets the history frame of each micro-batch's new rows."""
 
@@ -106,4 +118,4 @@ def run_rule(
         hist = continued_history(batch, carried, keys, order, depth, carry, rows_per_bucket)
         return hist, rule(hist.where("is_new")), last_rows(hist, keys, batch.columns, max(depth, 1))
 
-    return run_batches(events, base, step, schema, partition_by)
+    return run_batches(events, base, step, schema, partition_by, consumer)

@@ -3,9 +3,8 @@
 Each job replays the stored table through a landing folder (see
 ``arrivalcep.sources.replay``), runs its rule on the stream until all
 available input is processed (``availableNow``) and returns what its sink
-holds.  Sinks are append-only and checkpointed: the file sink commits each
-micro-batch exactly once, and ``foreachBatch`` sinks write each attempt of a
-batch to its own folder under the batch id, and readers take one committed
+holds.  Sinks are append-only and checkpointed: each attempt of a micro-batch
+is written to its own folder under the batch id, and readers take one committed
 attempt per batch, so a retried batch adds nothing and deletes nothing.
 Running a job again on the same input resumes from its checkpoint and leaves
 the output unchanged.
@@ -26,13 +25,13 @@ from arrivalcep.operators import routing, windows
 from arrivalcep.operators.patterns import sequence_matches
 from arrivalcep.plans import latest_table, trading
 from arrivalcep.plans.orders import middle_seq
-from arrivalcep.session import file_versions, job_dir, new_attempt, read_committed
+from arrivalcep.session import file_versions, job_dir, new_attempt, publish, read_committed
 from arrivalcep.sources import bus as bus_src
 from arrivalcep.sources.replay import FILE_POSITION, build_landing, extend_landing, read_landing, with_file_position
 from arrivalcep.sources.tables import read_table
 from arrivalcep.sources.typed import price_rows
 from arrivalcep.streaming.carried import run_rule
-from arrivalcep.streaming.history import history_stream, trigger_join_stream
+from arrivalcep.streaming.joins import run_trigger_join
 from arrivalcep.streaming.strategies import stream_strategy_buys
 
 #: Rows per micro-batch when replaying stored tables.
@@ -43,18 +42,6 @@ FEED_SCHEMA = "seq bigint, event_type string, symbol string, price double, amoun
 BUS_SCHEMA = FEED_SCHEMA
 
 
-def _file_sink(df: DataFrame, out: str, checkpoint: str, partition_by: str | None = None) -> None:
-    writer = (
-        df.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-    )
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.start(out).awaitTermination()
-
-
 def _batch_sink(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     (
         df.writeStream.foreachBatch(write)
@@ -84,25 +71,15 @@ def tick_stream(spark: SparkSession, data_dir: str, job: str, rows_per_batch: in
     return read_landing(spark, landing, TICK_SCHEMA)
 
 
-def _price_stream_history(spark: SparkSession, data_dir: str, job: str, depth: int, rows_per_batch: int) -> DataFrame:
+def price_stream(spark: SparkSession, data_dir: str, job: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Those rows of ``tick_stream`` that can enter the rules."""
     ticks = tick_stream(spark, data_dir, job, rows_per_batch)
-    prices = ticks.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
-    return history_stream(prices, depth=depth)
-
-
-def _stream_to_files(
-    spark: SparkSession, data_dir: str, job: str, rows_per_batch: int, result: DataFrame, partition_by: str | None = None
-) -> DataFrame:
-    base = _base(spark, job, data_dir, rows_per_batch)
-    _file_sink(result, f"{base}/out", f"{base}/checkpoint", partition_by)
-    schema = result.schema
-    return spark.read.schema(schema).parquet(f"{base}/out").select(*result.columns)
+    return ticks.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
 
 
 def _rule_job(job: str, rule: Callable[[DataFrame], DataFrame], schema: str = f"{TICK_SCHEMA}, amount bigint"):
     def run(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
-        ticks = tick_stream(spark, data_dir, job, rows_per_batch)
-        prices = ticks.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
+        prices = price_stream(spark, data_dir, job, rows_per_batch)
         return run_rule(prices, _base(spark, job, data_dir, rows_per_batch), rule, schema)
 
     run.__name__ = job
@@ -228,19 +205,23 @@ def stream_trend_buys_per_strategy(spark: SparkSession, data_dir: str, rows_per_
 
 
 def stream_order_messages(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
-    """Continuous buyer text sink: one line per trend buy, written as text per micro-batch."""
+    """Continuous buyer text sink: one line per trend buy, written as text per micro-batch.
+
+    A batch's lines get their final place once, so the text has no line twice even when a batch is retried.
+    """
     job = "stream_order_messages"
     base = _base(spark, job, data_dir, rows_per_batch)
-    hist = _price_stream_history(spark, data_dir, job, 3, rows_per_batch)
-    lines = trading.trend_buys(hist).select("seq", order_line("amount", "symbol", "price").alias("line"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = new_attempt(f"{base}/rows", "batch", batch_id)
-        batch.write.parquet(rows)
-        spark.read.parquet(rows).select("line").write.text(new_attempt(f"{base}/text", "batch", batch_id))
+    def write_text(written: DataFrame, batch_id: int) -> None:
+        attempt = new_attempt(f"{base}/unpublished", "batch", batch_id)
+        written.select("line").write.text(attempt)
+        publish(spark, attempt, f"{base}/text/batch={batch_id}")
 
-    _batch_sink(lines, f"{base}/checkpoint", write)
-    return read_committed(spark, f"{base}/rows", "batch", "seq bigint, line string").select("seq", "line")
+    return run_rule(
+        price_stream(spark, data_dir, job, rows_per_batch), base,
+        lambda hist: trading.trend_buys(hist).select("seq", order_line("amount", "symbol", "price").alias("line")),
+        "seq bigint, line string", consumer=write_text,
+    )
 
 
 def stream_latest_per_key(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
@@ -248,9 +229,7 @@ def stream_latest_per_key(spark: SparkSession, data_dir: str, rows_per_batch: in
     job = "stream_latest_per_key"
     base = _base(spark, job, data_dir, rows_per_batch)
     table = f"{base}/latest_price"
-    ticks = tick_stream(spark, data_dir, job, rows_per_batch)
-    prices = ticks.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
-    latest = windows.latest_per_key(prices)
+    latest = windows.latest_per_key(price_stream(spark, data_dir, job, rows_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         latest_table.merge_latest(spark, table, batch, version=batch_id)
@@ -264,13 +243,11 @@ def stream_latest_price_upsert(spark: SparkSession, data_dir: str, rows_per_batc
     job = "stream_latest_price_upsert"
     base = _base(spark, job, data_dir, rows_per_batch)
     table = f"{base}/latest_price"
-    ticks = tick_stream(spark, data_dir, job, rows_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
-        latest_table.merge_latest(spark, table, valid, version=batch_id)
+        latest_table.merge_latest(spark, table, batch, version=batch_id)
 
-    _batch_sink(ticks, f"{base}/checkpoint", write)
+    _batch_sink(price_stream(spark, data_dir, job, rows_per_batch), f"{base}/checkpoint", write)
     return latest_table.current(spark, table)
 
 
@@ -306,34 +283,15 @@ def stream_multi_type_split(spark: SparkSession, data_dir: str, rows_per_batch:
     )
 
 
-def deliver_each_batch(
-    outputs: DataFrame, checkpoint: str, consumer: Callable[[DataFrame, int], None]
-) -> None:
-    """Hand every micro-batch of rule outputs to ``consumer(batch, batch_id)``.
-
-    The consumer is the per-rule sink: it sees only new rows, once per batch
-    id; a retried batch arrives again with the same id, so a consumer that
-    writes to a place named by the id stays exactly-once.
-    """
-    _batch_sink(outputs, checkpoint, consumer)
-
-
 def stream_topic_sink_files(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     """Continuous module: each micro-batch's rows go to their topic's own output.
 
     Returns rows written per topic.
     """
     job = "stream_topic_sink_files"
-    base = _base(spark, job, data_dir, rows_per_batch)
-    hist = _price_stream_history(spark, data_dir, job, 3, rows_per_batch)
-    outputs = trading.module_outputs(hist)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.partitionBy("topic").parquet(new_attempt(f"{base}/topics", "batch", batch_id))
-
-    deliver_each_batch(outputs, f"{base}/checkpoint", write)
-    written = read_committed(
-        spark, f"{base}/topics", "batch", "seq bigint, symbol string, price double, amount bigint, topic string"
+    written = run_rule(
+        price_stream(spark, data_dir, job, rows_per_batch), _base(spark, job, data_dir, rows_per_batch),
+        trading.module_outputs, MODULE_SCHEMA, partition_by="topic",
     )
     return written.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -356,15 +314,16 @@ def stream_caller_buys_vs_market(spark: SparkSession, data_dir: str, rows_per_ba
     feed = read_landing(spark, landing, f"{FEED_SCHEMA}, source string").where(
         F.col("symbol").isNotNull() & F.col("price").isNotNull()
     )
-    orders = feed.where((F.col("source") == "bus_events") & (F.col("event_type") == "Buy"))
-    market = feed.where(F.col("source") == "ticks")
-    joined = trigger_join_stream(
-        orders.select("symbol", "seq", "price", "amount"),
-        {"market": market.select("symbol", "seq", "price")},
-        ["symbol"],
-        inclusive=False,
+
+    def orders_and_market(batch: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+        orders = batch.where((F.col("source") == "bus_events") & (F.col("event_type") == "Buy"))
+        market = batch.where(F.col("source") == "ticks")
+        return orders.select("symbol", "seq", "price", "amount"), {"market": market.select("symbol", "seq", "price")}
+
+    joined = run_trigger_join(
+        feed, base, orders_and_market, ["symbol"],
+        "symbol string, seq bigint, price double, amount bigint, market struct<seq: bigint, price: double>", inclusive=False,
     )
-    result = joined.select(
+    return joined.select(
         "seq", "symbol", "price", "amount", F.col("market.seq").alias("market_seq"), F.col("market.price").alias("market_price")
     )
-    return _stream_to_files(spark, data_dir, job, rows_per_batch, result)

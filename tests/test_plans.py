@@ -5,6 +5,7 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from arrivalcep.plans import jobs
 
@@ -41,3 +42,21 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_latest_per_key_is_a_partial_aggregate(spark, data_root):
     text = plan_text(jobs.latest_per_key(spark, f"{data_root}/sf0.001"))
     assert "partial_max_by" in text and "Window" not in text
+
+
+def test_latest_join_shuffles_the_last_prices_only(spark, data_root):
+    from arrivalcep.operators import joins, windows
+    from arrivalcep.plans import trading
+
+    from conftest import rows_of
+
+    folder = f"{data_root}/sf0.001"
+    got = jobs.latest_join(spark, folder)
+    text = plan_text(got)
+    assert text.count("Scan parquet") == 2  # once in the tree and once in the details
+    tree = text[: text.index("(1) Scan")]
+    assert tree.rindex("WindowGroupLimit") > tree.rindex("Exchange"), "no cut before the shuffle"
+    prices = jobs.typed_tick_source(spark, folder).select("seq", "symbol", "price")
+    delayed = windows.latest_per_key(windows.delayed(trading.price_history(prices), 3))
+    views = joins.latest_join(windows.latest_per_key(prices), delayed.select("symbol", F.col("price").alias("delayed_price")), ["symbol"])
+    assert rows_of(got) == rows_of(views.select(*got.columns))

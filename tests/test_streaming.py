@@ -75,6 +75,15 @@ def test_cut_at_every_position(spark, tmp_path):
             assert got == expected, (name, cut)
 
 
+def test_text_of_a_retried_batch_is_published_once(spark, tmp_path):
+    from arrivalcep.session import publish
+
+    for attempt in ("first", "second"):
+        spark.range(3).selectExpr("'line ' || id").coalesce(1).write.text(f"{tmp_path}/unpublished/{attempt}")
+        publish(spark, f"{tmp_path}/unpublished/{attempt}", f"{tmp_path}/text/batch=0")
+    assert spark.read.text(f"{tmp_path}/text").count() == 3
+
+
 def test_topic_sink_counts_match_batch(spark, small):
     got = rows_of(stream_jobs.stream_topic_sink_files(spark, small, rows_per_batch=2500))
     assert got == rows_of(jobs.topic_sink_files(spark, small))
@@ -92,7 +101,7 @@ def test_stream_trigger_join_with_ties_matches_batch(spark, tmp_path, inclusive)
 
     from arrivalcep.operators.joins import trigger_join
     from arrivalcep.sources.replay import FILE_POSITION, build_landing, read_landing, with_file_position
-    from arrivalcep.streaming.history import trigger_join_stream
+    from arrivalcep.streaming.joins import run_trigger_join
 
     # A made-up feed in arrival order: triggers and side rows, some sharing a seq (caused by one event).
     rng = random.Random(11)
@@ -101,30 +110,24 @@ def test_stream_trigger_join_with_ties_matches_batch(spark, tmp_path, inclusive)
         key = rng.choice(["a", "b", "c"])
         roles = rng.choice([["t"], ["s"], ["s"], ["s", "t"]])
         rows += [(key, seq, role, float(rng.randint(1, 9))) for role in roles]
+    cut = 17
+    assert any(a[1] == b[1] for a, b in zip(rows[cut - 1 :: cut], rows[cut::cut])), "no batch edge cuts a tie"
     spark.createDataFrame(rows, "k string, seq bigint, role string, v double").coalesce(1).write.parquet(str(tmp_path / "feed"))
     feed = spark.read.parquet(str(tmp_path / "feed"))
-    landing = build_landing(spark, with_file_position(feed), str(tmp_path / "landing"), 7, FILE_POSITION)
+    landing = build_landing(spark, with_file_position(feed), str(tmp_path / "landing"), cut, FILE_POSITION)
     stream = read_landing(spark, landing, "k string, seq bigint, role string, v double")
-    joined = trigger_join_stream(
-        stream.where("role = 't'").select("k", "seq", "v"),
-        {"side": stream.where("role = 's'").select("k", "seq", "v")},
-        ["k"],
-        inclusive=inclusive,
-    )
-    name = f"tj_{int(inclusive)}"
-    query = (
-        joined.writeStream.format("memory").queryName(name)
-        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    got = run_trigger_join(
+        stream, str(tmp_path),
+        lambda b: (b.where("role = 't'").select("k", "seq", "v"), {"side": b.where("role = 's'").select("k", "seq", "v")}),
+        ["k"], "k string, seq bigint, v double, side struct<seq: bigint, v: double>", inclusive=inclusive, rows_per_bucket=5,
     )
-    query.awaitTermination()
-    got = rows_of(spark.sql(f"SELECT k, seq, v, side FROM {name}"))
     batch = trigger_join(
         feed.where("role = 't'").select("k", "seq", "v"),
         {"side": feed.where("role = 's'").select("k", "seq", "v")},
         ["k"],
         inclusive=inclusive,
     )
-    assert got == rows_of(batch)
+    assert rows_of(got) == rows_of(batch)
 
 
 def test_file_order_jobs_keep_all_rows_of_unequal_files_and_of_added_ones(spark, data_root, tmp_path):

@@ -26,6 +26,20 @@ def test_merge_order_and_reruns_do_not_matter(spark, data_root, tmp_path):
     assert rows_of(latest_table.current(spark, backward)) == expected
 
 
+def test_merge_of_one_symbol_rewrites_one_bucket(spark, tmp_path):
+    # Made-up prices.
+    table, schema = str(tmp_path), "seq bigint, symbol string, price double"
+    latest_table.merge_latest(spark, table, spark.createDataFrame([(k, f"S{k}", 1.0) for k in range(40)], schema), buckets=8)
+    before = latest_table.bucket_folders(spark, table)
+    latest_table.merge_latest(spark, table, spark.createDataFrame([(50, "S3", 2.0), (2, "S3", 9.0)], schema))
+    after = latest_table.bucket_folders(spark, table)
+    assert len(before) == 8 and sum(a != b for a, b in zip(before, after)) == 1
+    latest_table.merge_latest(spark, table, spark.createDataFrame([], schema))
+    assert latest_table.bucket_folders(spark, table) == after
+    expected = [(f"S{k}", k, 1.0) if k != 3 else ("S3", 50, 2.0) for k in range(40)]
+    assert rows_of(latest_table.current(spark, table)) == sorted(expected, key=repr)
+
+
 def test_file_position_follows_stored_order_across_scan_partitions(spark, data_root):
     path = f"{data_root}/sf0.01/ticks.parquet"
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
