@@ -16,6 +16,9 @@ ones.
 Only hashes are shuffled to find repeats.  The texts move once to meet their
 list of repeats, and once for the first texts of these.
 
+Runs without a letter or digit, such as blank lines or a closing brace and a
+blank line, are formatting and stay, unless they are part of a longer repeat.
+
 Odd input: null and empty texts and texts of one line stay as they are; rows
 without an id are left out, and rows that repeat an id count once.
 """
@@ -29,7 +32,10 @@ from arrivalcep.llm.documents import fresh_name, let, one_row_per_id
 
 
 def runs_of_lines(lines: Column) -> Column:
-    """``array<struct<start, end, hash, chunk>>``: chunks and adjacent pairs of an array of lines; ``end`` is exclusive."""
+    """``array<struct<start, end, hash, chunk>>``: chunks and adjacent pairs of an array of lines; ``end`` is exclusive.
+
+    Those without a letter or digit are left out.
+    """
 
     def cuts(rolled: Column) -> Column:
         return F.filter(
@@ -55,10 +61,15 @@ def runs_of_lines(lines: Column) -> Column:
         ))
         return F.slice(both, 2, F.size(rolled))
 
+    def with_words(runs: Column) -> Column:
+        return let(F.transform(lines, lambda line: line.rlike(r"[\p{L}\p{N}]")), lambda worded: F.filter(
+            runs, lambda r: F.exists(F.slice(worded, r["start"] + 1, r["end"] - r["start"]), lambda has: has)
+        ))
+
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
     return let(hashes, lambda h: let(
         F.transform(h, lambda x, i: F.xxhash64(F.get(h, i - 1), x)),
-        lambda rolled: F.concat(let(F.concat(F.array(F.lit(0)), cuts(rolled)), chunks), pairs(rolled)),
+        lambda rolled: with_words(F.concat(let(F.concat(F.array(F.lit(0)), cuts(rolled)), chunks), pairs(rolled))),
     ))
 
 
