@@ -29,8 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder of one job over one input: reruns on the same input reuse it.
 
-    Jobs with a folder may run Python steps (state steps, text rendering), so
-    the package is shipped to the workers here as well.
+    Jobs with a folder may render text in Python, so the package is shipped to
+    the workers here as well.
     """
     ship_package(spark)
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
@@ -98,7 +98,7 @@ def move_file(spark: SparkSession, path: str, target: str) -> None:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (pandas UDFs, state steps).
+    """Make this package importable in Python workers (pandas UDFs).
 
     Zips the package once per session and hands it to ``addPyFile``, which
     distributes it to every executor.
