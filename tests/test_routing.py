@@ -98,3 +98,17 @@ def test_salted_fan_out_equals_broadcast(spark):
     broadcast = routing.fan_out(outputs, sdf)
     salted = routing.fan_out(outputs, sdf, max_broadcast_rows=0)
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, broadcast.collect()))
+
+
+def test_deliveries_are_written_by_the_tasks_that_made_them(spark, tmp_path):
+    events = spark.range(90, numPartitions=3).withColumn("subscriber", F.explode(F.array(*[F.lit(f"s{k}") for k in range(5)])))
+    spark.sparkContext.setJobGroup("deliveries", "")
+    try:
+        routing.write_partitioned(events, f"{tmp_path}/out", "subscriber")
+        tracker = spark.sparkContext.statusTracker()
+        stages = [s for j in tracker.getJobIdsForGroup("deliveries") for s in tracker.getJobInfo(j).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(stages) == 1  # a shuffle would add another
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert sorted(map(tuple, written.select("id", "subscriber").collect())) == sorted(map(tuple, events.collect()))
