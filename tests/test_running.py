@@ -5,13 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from arrivalcep.operators import windows
 from arrivalcep.operators.joins import next_match
 from arrivalcep.operators.positions import keyed_history, keyed_position, running
 from arrivalcep.operators.windows import tumbling_means
 from arrivalcep.plans.activity import recovery, rising
 from arrivalcep.plans.orders import matched_orders, positions_after_orders
 
-from conftest import rows_of
+from conftest import norm, rows_of
 from test_plans import plan_text
 
 RANGES = [1, 7, 100_000]
@@ -69,6 +70,20 @@ def test_windows_of_a_thousand_need_no_wider_plan_than_those_of_twenty(spark):
     assert wide <= narrow + 200
 
 
+def test_rows_are_shuffled_once_for_windows_of_all_sizes(spark, monkeypatch):
+    monkeypatch.setattr(windows, "BLOCK_ROWS", 16)
+    rows = [("hot", k, 0.1 * (k * 7 % 11)) for k in range(101)] + [("cold", k, 1.0) for k in range(3)]
+    numbered = keyed_position(spark.createDataFrame(rows, "symbol string, seq bigint, price double"), ["symbol"]).localCheckpoint()
+    expected = []
+    for n in (2, 3, 5, 8, 20):
+        for symbol in ("hot", "cold"):
+            own = [p for s, _, p in rows if s == symbol]
+            expected += [(end - 1, symbol, own[end - 1], n, own[end - n], sum(own[end - n + 1 : end], own[end - n]) / n) for end in range(n, len(own) + 1, n)]
+    assert rows_of(tumbling_means(numbered, [2, 3, 5, 8, 20])) == sorted((tuple(norm(x) for x in r) for r in expected), key=repr)
+    plan = plan_text(tumbling_means(numbered, [2, 4, 8]))
+    assert plan.index("Generate") < plan.index("Exchange")  # rows multiply only after the shuffle
+
+
 @pytest.mark.parametrize("size", [3, 100_000])
 def test_positions_and_profits_of_orders(spark, size):
     rng = random.Random(8)
