@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from arrivalcep.plans import jobs
 from arrivalcep.streaming import jobs as stream_jobs
+from arrivalcep.streaming.carried import run_rule
 
 from conftest import rows_of
 
@@ -151,3 +152,16 @@ def test_type_split_is_the_same_at_any_batch_size(spark, data_root):
     whole = rows_of(stream_jobs.stream_multi_type_split(spark, small))
     assert len(whole) == spark.read.parquet(f"{small}/bus_events.parquet").select("seq").distinct().count()
     assert rows_of(stream_jobs.stream_multi_type_split(spark, small, rows_per_batch=150)) == whole
+
+
+def test_a_small_batch_leaves_few_files(spark, tmp_path):
+    schema, setting = "seq bigint, symbol string, price double", "spark.sql.shuffle.partitions"
+    spark.range(200).selectExpr("id seq", "concat('S', id % 40) symbol", "double(id) price").coalesce(1).write.parquet(f"{tmp_path}/in")
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "50")
+    try:
+        out = run_rule(spark.readStream.schema(schema).parquet(f"{tmp_path}/in"), f"{tmp_path}/job", lambda hist: hist.select("seq", "symbol", "price"), schema)
+        assert out.count() == 200
+    finally:
+        spark.conf.set(setting, before)
+    assert len(list(tmp_path.glob("job/*/**/*.parquet"))) <= 4
