@@ -6,7 +6,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from arrivalcep.operators.joins import trigger_join
-from arrivalcep.operators.positions import keyed_history, prior_max
+from arrivalcep.operators.positions import keyed_history, prior_max, without_copies
+
+from test_plans import plan_text
 
 SCHEMA = "k string, seq bigint, v double"
 
@@ -90,3 +92,10 @@ def test_trigger_join_matches_brute_force(spark, triggers, sides, inclusive, row
         if ok:
             expected[(k, seq)] = max(ok)
     assert got == expected
+
+
+def test_copies_are_removed_without_a_table_of_all_rows(spark):
+    events = spark.createDataFrame([(1, "BP", 7.6), (1, "BP", 7.6), (2, "BP", 7.7)], "seq bigint, symbol string, price double")
+    staged = without_copies(events, ["symbol", "seq"])
+    assert sorted(map(tuple, staged.collect())) == [(1, "BP", 7.6), (2, "BP", 7.7)]
+    assert "HashAggregate" not in plan_text(staged)
