@@ -51,6 +51,24 @@ def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     )
 
 
+def possibly_in(texts: DataFrame, wanted: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """Rows of ``texts`` whose id is in ``wanted``, and a few others, without moving any text.
+
+    A join on ids shuffles all texts, even if few find a partner.  This leaves
+    most of the others out first, by a broadcast bitmap of hashed ids: ``bits``
+    bits at most, 8 MB, in pieces of 4 KB.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(bits))
+    pieces = wanted.groupBy(F.bitmap_bucket_number(place).alias("_piece")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bitmap")
+    )
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.bit_get(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1
+    found = texts.withColumn("_piece", F.bitmap_bucket_number(place)).join(F.broadcast(pieces), "_piece")
+    return found.where(is_set).select(*texts.columns)
+
+
 def map_batches(df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str):
     """``mapInArrow`` with this package available in the workers."""
     ship_package(df.sparkSession)

@@ -29,11 +29,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrivalcep.llm.components import connected_components
-from arrivalcep.llm.documents import batch, map_batches, texts_of
+from arrivalcep.llm.documents import batch, map_batches, possibly_in, texts_of
 from arrivalcep.llm.shingles import mix, shingle_sets
 
 #: Sets below this size share single hashes instead of slices.
@@ -42,6 +42,10 @@ SMALL = 48
 SPARE_SLICES = 8
 #: Hashes that one block of a tile holds at most, on average.
 BLOCK_HASHES = 2_000_000
+#: Slices are shuffled in ``2**PART_BITS`` parts of the key space, which is the most tasks that can share that work.
+PART_BITS = 12
+#: Slices that a task packs together; more take more memory, and fewer bytes each.
+KEYS_AT_ONCE = 1_000_000
 
 
 @cache
@@ -153,21 +157,49 @@ def _set_names(size: int):
     return step
 
 
-def _shared_slices(size: int, percent: int):
-    """A row for each slice and the smallest id of the batch that has it; links to that id for the others."""
+def packed_keys(key: np.ndarray, id_: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``(part, keys, ids)``: all keys of one part of the key space, side by side with their ids.
+
+    A row for each key would take twice the bytes when it is shuffled.  In the
+    order of ids, these take few bytes.
+    """
+    part = (key >> np.uint64(64 - PART_BITS)).astype(np.int32)
+    order = np.lexsort((id_, part))
+    part, key, id_ = part[order], key[order], id_[order]
+    first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])[: len(part)])
+    at = pa.array(np.append(first, len(part)), pa.int32())
+    return batch(part=part[first], keys=pa.ListArray.from_arrays(at, key.view(np.int64)), ids=pa.ListArray.from_arrays(at, id_))
+
+
+def _unrepeated(keys: list[np.ndarray], ids: list[int]) -> pa.RecordBatch:
+    """Each key once, with the smallest id that has it.
+
+    The other ids that have it share a key with that id, however many keys they have in common.
+    """
+    key, id_ = np.concatenate(keys), np.repeat(np.array(ids, np.int64), [len(k) for k in keys])
+    order = np.lexsort((id_, key))
+    key, id_ = key[order], id_[order]
+    new = np.concatenate([[True], key[1:] != key[:-1]])[: len(key)]
+    least = id_[new][np.cumsum(new) - 1]
+    linked = np.unique(np.stack([id_, least], 1)[~new & (id_ != least)], axis=0)
+    shared = mix(mix(linked[:, 1].astype(np.uint64)) + np.uint64(1))
+    return packed_keys(np.concatenate([key[new], shared, shared]), np.concatenate([id_[new], linked[:, 0], linked[:, 1]]))
+
+
+def _slices(size: int, percent: int):
+    """The slices of all texts, packed, for about ``KEYS_AT_ONCE`` keys at a time."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, ids, held = [], [], 0
         for b in batches:
-            keys = [slice_keys(s, percent) for s in shingle_sets(b["text"], size)]
-            key = np.concatenate(keys)
-            id_ = np.repeat(b["id"].to_numpy(), [len(k) for k in keys])
-            order = np.lexsort((id_, key))
-            key, id_ = key[order], id_[order]
-            new = np.concatenate([[True], key[1:] != key[:-1]])[: len(key)]
-            least = id_[new][np.cumsum(new) - 1]
-            linked = np.unique(np.stack([id_, least], 1)[~new & (id_ != least)], axis=0)
-            none = pa.nulls(int(new.sum()), pa.int64())
-            yield batch(key=key[new].view(np.int64), id=id_[new], other=none)
-            yield batch(key=pa.nulls(len(linked), pa.int64()), id=linked[:, 0].copy(), other=linked[:, 1].copy())
+            for id_, hashes in zip(b["id"].to_pylist(), shingle_sets(b["text"], size), strict=True):
+                keys.append(slice_keys(hashes, percent))
+                ids.append(id_)
+                held += len(keys[-1])
+                if held > KEYS_AT_ONCE:
+                    yield _unrepeated(keys, ids)
+                    keys, ids, held = [], [], 0
+        if held:
+            yield _unrepeated(keys, ids)
 
     return step
 
@@ -262,24 +294,19 @@ def similar_groups(
     copies = names.join(equal.where("copies > 1").drop("copies"), ["n", "one", "two"]).where("id <> first")
     copies = copies.select(F.col("id").alias("a"), F.col("first").alias("b")).checkpoint()
 
-    shared = map_batches(texts, _shared_slices(shingle_words, percent), "key long, id long, other long")
-    least = F.when(F.col("key").isNull(), F.col("other")).otherwise(F.min("id").over(_by_key()))
-    families = connected_components(shared.select(F.col("id").alias("a"), least.alias("b")).where("a <> b"))
+    slices = map_batches(texts, _slices(shingle_words, percent), "part int, keys array<long>, ids array<long>")
+    slices = slices.repartition("part").selectExpr("part", "inline(arrays_zip(keys, ids))").toDF("part", "key", "id")
+    least = F.min("id").over(Window.partitionBy("part", "key"))
+    families = connected_components(slices.select(F.col("id").alias("a"), least.alias("b")).where("a <> b"))
     members = (
         families.join(copies.select(F.col("a").alias("id")), "id", "left_anti")
         .join(names.select("id", "n"), "id").withColumnRenamed("component", "family")
     )
-    tiles = _tiles(members)
-    sets = map_batches(texts.join(tiles, "id"), _sets_by_tile(shingle_words), "tile string, side int, id long, hashes binary")
+    tiles = _tiles(members).checkpoint()
+    sets = map_batches(possibly_in(texts, tiles).join(tiles, "id"), _sets_by_tile(shingle_words), "tile string, side int, id long, hashes binary")
     links = map_batches(sets.repartition("tile").sortWithinPartitions("tile"), _links(percent), "a long, b long")
     components = connected_components(links.unionByName(copies))
     return names.join(components, "id", "left").select(
         "id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component")
     )
 
-
-def _by_key():
-    from pyspark.sql import Window
-
-    # Rows without a key are finished links; their ids spread them over the tasks.
-    return Window.partitionBy("key", F.when(F.col("key").isNull(), F.col("id")))

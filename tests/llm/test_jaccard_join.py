@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from arrivalcep.llm import jaccard_join
+from arrivalcep.llm.documents import possibly_in
 
 
 def shingles(text, k):
@@ -89,3 +90,28 @@ def test_sets_that_are_just_similar_enough_share_a_key(percent):
         one, two = np.sort(hashes[:size]), np.sort(hashes[changed:])
         assert 100 * (size - changed) >= percent * len(hashes)
         assert np.intersect1d(jaccard_join.slice_keys(one, percent), jaccard_join.slice_keys(two, percent)).size
+
+
+def test_keys_are_packed_by_part_and_none_is_lost():
+    rng = np.random.default_rng(1)
+    keys = [rng.integers(0, 1 << 64, 5000, np.uint64) for _ in range(20)]
+    keys[7][:4000] = keys[3][:4000]
+    rows = jaccard_join._unrepeated(keys, list(range(100, 120))).to_pylist()
+    assert len(rows) <= 1 << jaccard_join.PART_BITS
+    held = [(k % (1 << 64), i) for r in rows for k, i in zip(r["keys"], r["ids"], strict=True)]
+    assert {k for k, _ in held} >= {int(k) for some in keys for k in some}
+    # Of 4000 shared keys one row each is left, and one more key ties the two texts together.
+    assert len(held) == 20 * 5000 - 4000 + 2
+    ids_of = {}
+    for k, i in held:
+        ids_of.setdefault(k, set()).add(i)
+    assert [ids for ids in ids_of.values() if len(ids) > 1] == [{103, 107}]
+
+
+def test_texts_without_a_partner_are_left_out_before_the_join(spark):
+    texts = spark.range(-5000, 5000).selectExpr("id", "cast(id as string) as text")
+    wanted = spark.range(-5000, 5000, 50)
+    kept = {r.id for r in possibly_in(texts, wanted).collect()}
+    assert kept >= set(range(-5000, 5000, 50))
+    assert len(kept) < 220
+    assert possibly_in(texts, wanted.where("id > 9999")).isEmpty()
