@@ -165,3 +165,17 @@ def test_a_small_batch_leaves_few_files(spark, tmp_path):
     finally:
         spark.conf.set(setting, before)
     assert len(list(tmp_path.glob("job/*/**/*.parquet"))) <= 4
+
+
+def test_a_large_micro_batch_is_read_from_several_files(spark, tmp_path, monkeypatch):
+    from arrivalcep.sources import replay
+
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", 100)
+    spark.range(1030).selectExpr("id * 2 as seq", "'a' as symbol", "cast(id as double) as price").write.parquet(f"{tmp_path}/ticks.parquet")
+    got = [(r.batch, r.seq) for r in stream_jobs.stream_replay(spark, str(tmp_path), rows_per_batch=250).collect()]
+    assert sorted(got) == [(i // 250, i * 2) for i in range(1030)]
+
+    events = spark.read.parquet(f"{tmp_path}/ticks.parquet")
+    landing = spark.read.parquet(replay.build_landing(spark, events, f"{tmp_path}/landing", 250, "seq"))
+    rows = [r["count"] for r in landing.groupBy(replay.SLICE).count().orderBy(replay.SLICE).collect()]
+    assert rows == [84, 84, 82] * 4 + [30]
