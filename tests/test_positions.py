@@ -1,6 +1,7 @@
 """Keyed positions and histories against brute-force versions, at any range size."""
 
 import math
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -99,3 +100,11 @@ def test_copies_are_removed_without_a_table_of_all_rows(spark):
     staged = without_copies(events, ["symbol", "seq"])
     assert sorted(map(tuple, staged.collect())) == [(1, "BP", 7.6), (2, "BP", 7.7)]
     assert "HashAggregate" not in plan_text(staged)
+
+
+def test_rows_of_keys_with_one_range_are_sorted_once(spark):
+    events = spark.range(300).selectExpr("concat('k', id % 7) k", "id seq", "double(id) v")
+    hist = keyed_history(events, ["k"], depth=2, carry=["v"])
+    assert hist.count() == len(hist.collect()) == 300
+    final = plan_text(hist).split("Initial Plan")[0]
+    assert len(re.findall(r"\bSort \(", final)) == 1

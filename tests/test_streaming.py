@@ -179,3 +179,20 @@ def test_a_large_micro_batch_is_read_from_several_files(spark, tmp_path, monkeyp
     landing = spark.read.parquet(replay.build_landing(spark, events, f"{tmp_path}/landing", 250, "seq"))
     rows = [r["count"] for r in landing.groupBy(replay.SLICE).count().orderBy(replay.SLICE).collect()]
     assert rows == [84, 84, 82] * 4 + [30]
+
+
+def test_rows_get_their_place_in_file_order_without_a_shuffle(spark, tmp_path):
+    from arrivalcep.sources.replay import FILE_POSITION, with_file_position
+
+    from test_plans import plan_text
+
+    spark.range(90).repartition(3).write.parquet(f"{tmp_path}/in")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        placed = with_file_position(spark.read.parquet(f"{tmp_path}/in"))
+        assert "SortMergeJoin" not in plan_text(placed)
+        assert sorted(r[FILE_POSITION] for r in placed.collect()) == list(range(90))
+    finally:
+        spark.conf.set(setting, before)
