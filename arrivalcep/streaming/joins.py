@@ -43,7 +43,7 @@ def run_trigger_join(
     """
     keys = list(keys)
 
-    def step(batch: DataFrame, carried: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def step(batch: DataFrame, carried: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         triggers, sides = split(batch)
         known = {}
         if carried is not None:
@@ -60,7 +60,7 @@ def run_trigger_join(
             last_triggers = last_triggers.unionByName(carried.where(F.col(_ROLE) == _TRIGGER).select(*keys, order))
         left.append(last_triggers.groupBy(*keys).agg(F.max(order).alias(order)).withColumn(_ROLE, F.lit(_TRIGGER)))
         joined = trigger_join(triggers, known, keys, order, inclusive, rows_per_bucket)
-        return batch, joined, reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), left)
+        return joined, reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), left)
 
     return run_batches(events, base, step, schema)
 

@@ -26,7 +26,7 @@ def stream_strategy_buys(prices: DataFrame, strategies: DataFrame, base: str) ->
     """
     sizes = window_sizes(strategies)
 
-    def step(batch: DataFrame, carried: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def step(batch: DataFrame, carried: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         numbered = keyed_position(batch, ["symbol"])
         if carried is not None:
             before = carried.groupBy("symbol").agg(F.max("rn").alias("_before"))
@@ -37,6 +37,6 @@ def stream_strategy_buys(prices: DataFrame, strategies: DataFrame, base: str) ->
         buys = complete_windows(new).where(gt("mean", "first")).select("seq", "symbol", "price", "window_size")
         latest = Window.partitionBy("symbol", "window_size").orderBy(F.desc("rn"))
         left = sums.withColumn("_k", F.row_number().over(latest)).where("_k = 1").drop("_k")
-        return sums, buys_of_strategies(buys, strategies), left
+        return buys_of_strategies(buys, strategies), left
 
     return run_batches(prices, base, step, SCHEMA)

@@ -1,5 +1,7 @@
 """Feeds that keep growing: later runs see added rows only, and carry open windows on."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from arrivalcep.streaming import jobs as stream_jobs
 from arrivalcep.streaming.carried import continued_history, last_rows, run_rule
 
 from conftest import rows_of
+from test_plans import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +82,11 @@ def test_hot_key_of_a_batch_is_split_and_repeats_are_left_out(spark):
         carried = last_rows(hist, ["symbol"], events.columns, 2).checkpoint()
     expected = [("hot", k, k + 1, k - 2 if k > 1 else None) for k in range(40)] + [("cold", 7, 1, None)]
     assert sorted(seen, key=repr) == sorted(expected, key=repr)
+
+
+def test_last_rows_come_from_a_history_that_is_sorted_once(spark):
+    events = spark.range(300).selectExpr("concat('k', id % 7) symbol", "id seq", "double(id) price")
+    hist = continued_history(events.unionByName(events), None, ["symbol"], "seq", 0, [], with_to_come=True)
+    last = last_rows(hist, ["symbol"], events.columns, 2)
+    assert sorted((r.seq, r.rn) for r in last.collect()) == [(k, k // 7 + 1) for k in range(286, 300)]
+    assert len(re.findall(r"\bSort \(", plan_text(last).split("Initial Plan")[0])) == 1
