@@ -140,3 +140,26 @@ def test_order_may_be_a_struct(spark):
     df = spark.createDataFrame([("a", 2, 1), ("a", 1, 9), ("a", 2, 0)], "k string, x int, y int").select("k", F.struct("x", "y").alias("at"))
     hist = keyed_history(df, ["k"], "at", depth=1, rows_per_bucket=1)
     assert [(r.at.x, r.at.y, r.rn) for r in sorted(hist.collect(), key=lambda r: r.rn)] == [(1, 9, 1), (2, 0, 2), (2, 1, 3)]
+
+
+def test_windows_of_a_later_part_start_with_their_first_row(spark):
+    rows = [(k, "a", float(k), k) for k in range(6, 30)]
+    numbered = spark.createDataFrame(rows, "seq bigint, symbol string, price double, rn bigint")
+    got = {(r.window_size, r.seq, r.first) for r in tumbling_means(numbered, [4, 20]).collect()}
+    assert got == {(4, k, k - 3.0) for k in range(12, 29, 4)}
+
+
+def test_stored_strategies_over_a_stream_with_windows_longer_than_a_micro_batch(spark, tmp_path, monkeypatch):
+    from arrivalcep.plans.strategies import trend_buys_per_strategy
+    from arrivalcep.sources.replay import build_landing, read_landing
+    from arrivalcep.streaming import strategies as streamed
+
+    # Made-up prices and strategies.
+    prices = spark.range(1, 301).selectExpr("id seq", "if(id % 3 = 0, 'b', 'a') symbol", "double(id * 7919 % 101) price")
+    wanted = spark.createDataFrame([(n, n, 100, None) for n in (2, 3, 7, 50)], "strategy_id bigint, window_size int, order_size int, symbol string")
+    expected = rows_of(trend_buys_per_strategy(prices, wanted))
+    for block in (4096, 10):
+        monkeypatch.setattr(streamed, "BLOCK_ROWS", block)
+        landing = build_landing(spark, prices, f"{tmp_path}/{block}/landing", 70, "seq")
+        stream = read_landing(spark, landing, "seq bigint, symbol string, price double", 70)
+        assert rows_of(streamed.stream_strategy_buys(stream, wanted, f"{tmp_path}/{block}")) == expected
